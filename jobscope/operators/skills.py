@@ -127,7 +127,7 @@ def skill_by_group(
 ) -> DataFrame:
     """Per (group, skill) with at least one matching row: job_count and avg_salary."""
     stats = skill_stats(df, skills, [by], text_col)
-    return stats.where(F.col("job_count") > 0)
+    return stats.where(F.col("job_count") > 0).select(col(by), "Skill", "job_count", "avg_salary")
 
 
 def skill_cooccurrence(

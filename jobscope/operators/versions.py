@@ -57,18 +57,23 @@ def feed_versions(
     )
 
 
-def latest_versions(versions: DataFrame, key: Sequence[str] = KEY, updated: str = UPDATED) -> DataFrame:
-    """One row per key: the row with the greatest precedence tuple."""
-    others = [c for c in versions.columns if c not in key and c not in (updated, *VERSION_COLUMNS)]
-    order = [updated, *VERSION_COLUMNS, *others]
-    best = versions.groupBy(*[col(k) for k in key]).agg(
+def _best_per(versions: DataFrame, group: Sequence[str], leading: Sequence[str]) -> DataFrame:
+    """One row per group: the greatest by the leading columns, then every other column in table order."""
+    others = [c for c in versions.columns if c not in group and c not in leading]
+    order = [*leading, *others]
+    best = versions.groupBy(*[col(g) for g in group]).agg(
         F.max(F.struct(*[col(c).alias(f"v{i}") for i, c in enumerate(order)])).alias("__best")
     )
     by_name = {c: F.col("__best")[f"v{i}"] for i, c in enumerate(order)}
-    by_name.update({k: col(k) for k in key})
+    by_name.update({g: col(g) for g in group})
     return best.select(*[by_name[c].alias(c) for c in versions.columns])
 
 
+def latest_versions(versions: DataFrame, key: Sequence[str] = KEY, updated: str = UPDATED) -> DataFrame:
+    """One row per key: the row with the greatest precedence tuple."""
+    return _best_per(versions, key, [updated, *VERSION_COLUMNS])
+
+
 def merge(target: DataFrame, updates: DataFrame, key: Sequence[str] = KEY, updated: str = UPDATED) -> DataFrame:
     """The target after merging updates (both with precedence columns): newer versions replace, new keys are added."""
     return latest_versions(target.unionByName(updates), key, updated)
@@ -87,17 +92,10 @@ def change_log(
     """One row per distinct (key, posting_updated): version number, count, current flag and values.
 
     Copies of a version count once; the values are those of the copy that
-    the merge would prefer.  The current version is the latest one, which is
-    the version the merge keeps.
+    the merge would prefer, by the same precedence.  The current version is
+    the latest one, which is the version the merge keeps.
     """
-    per_version = versions.groupBy(*[col(k) for k in key], col(updated)).agg(
-        F.max(
-            F.struct(
-                *[col(c).alias(f"p{i}") for i, c in enumerate(VERSION_COLUMNS)],
-                *[col(c).alias(v) for v, c in zip([f"x{i}" for i in range(len(values))], values)],
-            )
-        ).alias("__best")
-    )
+    per_version = _best_per(versions, [*key, updated], list(VERSION_COLUMNS))
     w = Window.partitionBy(*[col(k) for k in key]).orderBy(col(updated))
     whole = Window.partitionBy(*[col(k) for k in key])
     numbered = per_version.select(
@@ -105,7 +103,7 @@ def change_log(
         col(updated),
         F.row_number().over(w).cast("int").alias("version"),
         F.count(F.lit(1)).over(whole).cast("int").alias("versions"),
-        *[F.col("__best")[f"x{i}"].alias(v) for i, v in enumerate(values)],
+        *[col(v) for v in values],
     )
     return numbered.select(
         *[col(k) for k in key], col(updated), "version", "versions",
