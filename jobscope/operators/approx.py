@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from jobscope.functions.columns import col
 
-# Relative standard deviation of the distinct-count sketch: 1%, so a 5% error
-# bound is five standard deviations away.
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the distinct-count sketch: 2% (4096
+# registers), so a 5% error bound is 2.5 standard deviations away at large
+# counts; small counts fall in the sketch's near-exact linear-counting range.
+DISTINCT_RSD = 0.02
 
 # Accuracy of the quantile summary: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10000

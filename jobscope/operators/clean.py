@@ -8,6 +8,7 @@ padding, or by null against the fill value, come out identical and all stay.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -265,51 +266,60 @@ def _orderable(type_name: str) -> bool:
     return not type_name.startswith("map")
 
 
+def _same(a, b) -> bool:
+    """Equality of collected statistics, with NaN equal to NaN."""
+    if isinstance(a, float) and isinstance(b, float) and math.isnan(a) and math.isnan(b):
+        return True
+    return a == b
+
+
 def redundant_columns(df: DataFrame) -> list[str]:
     """Constant columns, and columns equal (null-safe) on every row to an earlier column of the same type.
 
-    One aggregate over the frame: min, max and non-null count per column, and
-    bool_and of null-safe equality per same-typed pair.  Nothing is redundant
-    in an empty frame.
+    Two passes, each one aggregate.  The first takes per-column statistics:
+    non-null count, min, max and a sum of value hashes; equal columns always
+    agree on all four, so only same-typed pairs that agree are candidates.
+    The second, run only when there are candidates, confirms each candidate
+    pair with bool_and of null-safe equality.  Nothing is redundant in an
+    empty frame.
     """
     cols = df.columns
     types = [t for _, t in df.dtypes]
+    usable = [i for i in range(len(cols)) if _orderable(types[i])]
     aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(cols):
-        if _orderable(types[i]):
-            aggs += [
-                F.count(col(c)).alias(f"__c{i}"),
-                F.min(col(c)).alias(f"__lo{i}"),
-                F.max(col(c)).alias(f"__hi{i}"),
-            ]
-    pairs = []
-    for j in range(len(cols)):
-        for i in range(j):
-            if types[i] == types[j] and _orderable(types[i]):
-                pairs.append((i, j))
-                aggs.append(F.bool_and(col(cols[i]).eqNullSafe(col(cols[j]))).alias(f"__eq{i}_{j}"))
-    stats = df.agg(*aggs)
-    flags = []
-    for i in range(len(cols)):
-        if _orderable(types[i]):
-            flags.append(
-                (
-                    (F.col("__rows") > 0)
-                    & ((F.col(f"__c{i}") == 0) | ((F.col(f"__c{i}") == F.col("__rows")) & F.col(f"__lo{i}").eqNullSafe(F.col(f"__hi{i}"))))
-                ).alias(f"__const{i}")
-            )
-    for i, j in pairs:
-        flags.append(((F.col("__rows") > 0) & F.coalesce(F.col(f"__eq{i}_{j}"), F.lit(False))).alias(f"__dup{i}_{j}"))
-    if not flags:
+    for i in usable:
+        c = col(cols[i])
+        aggs += [
+            F.count(c).alias(f"__c{i}"),
+            F.min(c).alias(f"__lo{i}"),
+            F.max(c).alias(f"__hi{i}"),
+            F.sum(F.xxhash64(c).cast("decimal(38,0)")).alias(f"__h{i}"),
+        ]
+    stats = df.agg(*aggs).first().asDict()
+    rows = stats["__rows"]
+    if not rows:
         return []
-    row = stats.select(*flags).first().asDict()
-    drop = []
-    for j, c in enumerate(cols):
-        constant = row.get(f"__const{j}", False)
-        copy = any(row[f"__dup{i}_{j}"] for i, jj in pairs if jj == j)
-        if constant or copy:
-            drop.append(c)
-    return drop
+
+    def signature(i):
+        return [stats[f"__c{i}"], stats[f"__lo{i}"], stats[f"__hi{i}"], stats[f"__h{i}"]]
+
+    constant = {
+        i for i in usable
+        if stats[f"__c{i}"] == 0 or (stats[f"__c{i}"] == rows and _same(stats[f"__lo{i}"], stats[f"__hi{i}"]))
+    }
+    candidates = [
+        (i, j)
+        for j in usable
+        for i in usable
+        if i < j and types[i] == types[j] and all(_same(x, y) for x, y in zip(signature(i), signature(j)))
+    ]
+    copies = set()
+    if candidates:
+        checks = df.agg(
+            *[F.bool_and(col(cols[i]).eqNullSafe(col(cols[j]))).alias(f"__eq{i}_{j}") for i, j in candidates]
+        ).first().asDict()
+        copies = {j for i, j in candidates if checks[f"__eq{i}_{j}"]}
+    return [c for j, c in enumerate(cols) if j in constant or j in copies]
 
 
 def drop_redundant(df: DataFrame) -> DataFrame:
