@@ -296,7 +296,8 @@ def export_postings_files(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- feed versions
 
 
-def _versions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def snapshot_and_feed_versions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Processed snapshot rows and processed feed rows (with a posting id), each with version columns."""
     snapshot = versions.snapshot_versions(features(spark, data_dir))
     feed = raw_feed(spark, data_dir).where(F.col("job_id").isNotNull())
     columns = [c for c in snapshot.columns if c not in versions.VERSION_COLUMNS]
@@ -306,7 +307,7 @@ def _versions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
 
 def latest_postings_upsert(spark: SparkSession, data_dir: str, target: str = "latest_postings") -> DataFrame:
     """Build the target from the snapshot, merge the feed into it, and return it."""
-    snapshot, updates = _versions(spark, data_dir)
+    snapshot, updates = snapshot_and_feed_versions(spark, data_dir)
     root = run_folder(spark, target)
     pipeline.write_table(snapshot, target, f"{root}/snapshot")
     merged = replace_table(spark, versions.merge(spark.table(target), updates), target, f"{root}/merged")
@@ -314,7 +315,7 @@ def latest_postings_upsert(spark: SparkSession, data_dir: str, target: str = "la
 
 
 def posting_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    snapshot, updates = _versions(spark, data_dir)
+    snapshot, updates = snapshot_and_feed_versions(spark, data_dir)
     return versions.change_log(snapshot.unionByName(updates))
 
 
