@@ -14,7 +14,6 @@ older than the watermark delay.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +24,7 @@ from jobscope.functions.columns import col
 from jobscope.operators.clean import clean, normalize_names
 from jobscope.operators.features import add_features
 from jobscope.operators.kpis import MIDPOINT, SALARY_FROM, SALARY_TO
-from jobscope.operators.versions import feed_versions, merge
+from jobscope.operators.versions import VERSION_COLUMNS, feed_versions, merge
 from jobscope.sources.files import FEED_SCHEMA
 from jobscope.sources.tables import recover_table, replace_table
 
@@ -211,40 +210,114 @@ def arrival_windows(
     )
 
 
-def merge_feed_into(
+VERSION_BATCH = "version_batch"
+COMPACTED_THROUGH = "jobscope.compacted_through"
+
+
+def _prepare_portion(batch: DataFrame) -> DataFrame:
+    """A delivered portion cleaned and derived as in batch, without rows lacking a posting id."""
+    named = normalize_names(batch)
+    return add_features(clean(named.where(F.col("job_id").isNotNull())))
+
+
+def _target_columns(spark: SparkSession, target_table: str) -> list[str]:
+    return [c for c in spark.table(target_table).columns if c not in VERSION_COLUMNS]
+
+
+def compacted_through(spark: SparkSession, target_table: str) -> int:
+    """Last micro-batch whose versions are already folded into the target (-1 for none)."""
+    props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {target_table}").collect()}
+    return int(props.get(COMPACTED_THROUGH, "-1"))
+
+
+def append_feed_versions(
     spark: SparkSession,
     source_dir: str,
     target_table: str,
+    versions_path: str,
     checkpoint_dir: str,
-    table_root: str | None = None,
     max_files_per_trigger: int | None = None,
     prepare: Callable[[DataFrame], DataFrame] | None = None,
-) -> DataFrame:
-    """Merge each arriving portion of the feed into a target of latest versions.
+) -> None:
+    """Append each arriving portion of the feed, as versions, to a folder partitioned by micro-batch.
 
-    The target must already exist with version columns (see
-    operators.versions).  Each portion is cleaned and derived as in batch,
-    rows without a posting id are left out, and the merge keeps the greatest
-    version per key; applying a portion twice changes nothing.  With a
-    table_root, each merged version of the target is written to its own
-    folder under it.
+    A portion costs a write of its own rows only; the target is not touched.
+    A replayed portion overwrites just its own partition, so the versions
+    are exactly once.  Rows without a posting id are left out.
     """
     recover_table(spark, target_table)
-    columns = [c for c in spark.table(target_table).columns if not c.startswith("version_")]
-
-    def prepare_portion(batch: DataFrame) -> DataFrame:
-        named = normalize_names(batch)
-        kept = named.where(F.col("job_id").isNotNull())
-        return add_features(clean(kept))
-
-    prep = prepare or prepare_portion
+    columns = _target_columns(spark, target_table)
+    prep = prepare or _prepare_portion
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        updates = feed_versions(prep(batch), columns)
-        path = f"{table_root.rstrip('/')}/merge-{batch_id:06d}-{uuid.uuid4().hex[:8]}" if table_root else None
-        replace_table(spark, merge(spark.table(target_table), updates), target_table, path)
+        rows = feed_versions(prep(batch), columns).withColumn(VERSION_BATCH, F.lit(int(batch_id)).cast("bigint"))
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(VERSION_BATCH)
+            .parquet(versions_path)
+        )
 
     stream = feed_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(save).option("checkpointLocation", checkpoint_dir)
-    _run(writer)
+    _run(stream.writeStream.foreachBatch(save).option("checkpointLocation", checkpoint_dir))
+
+
+def _pending_versions(spark: SparkSession, target_table: str, versions_path: str, through: int | None = None) -> DataFrame | None:
+    mark = compacted_through(spark, target_table)
+    try:
+        versions = spark.read.parquet(versions_path)
+    except Exception:
+        return None
+    pending = versions.where(F.col(VERSION_BATCH) > mark)
+    if through is not None:
+        pending = pending.where(F.col(VERSION_BATCH) <= through)
+    return pending.drop(VERSION_BATCH)
+
+
+def latest_postings(spark: SparkSession, target_table: str, versions_path: str) -> DataFrame:
+    """The latest version per key: the target merged, at read time, with versions not yet folded in."""
+    recover_table(spark, target_table)
+    target = spark.table(target_table)
+    pending = _pending_versions(spark, target_table, versions_path)
+    return target if pending is None else merge(target, pending.select(*target.columns))
+
+
+def compact_versions(spark: SparkSession, target_table: str, versions_path: str, path: str | None = None) -> DataFrame:
+    """Fold all appended versions into the target table once, and record how far it got.
+
+    Runs one merge (an aggregate over the target and the new versions) per
+    call rather than one per portion.  The merge is idempotent, so a
+    compaction interrupted before its mark is recorded is simply repeated.
+    """
+    recover_table(spark, target_table)
+    try:
+        latest_batch = spark.read.parquet(versions_path).agg(F.max(VERSION_BATCH)).first()[0]
+    except Exception:
+        latest_batch = None
+    if latest_batch is None or latest_batch <= compacted_through(spark, target_table):
+        return spark.table(target_table)
+    target = spark.table(target_table)
+    pending = _pending_versions(spark, target_table, versions_path, latest_batch).select(*target.columns)
+    replace_table(spark, merge(target, pending), target_table, path)
+    spark.sql(f"ALTER TABLE {target_table} SET TBLPROPERTIES ('{COMPACTED_THROUGH}' = '{int(latest_batch)}')")
     return spark.table(target_table)
+
+
+def merge_feed_into(
+    spark: SparkSession,
+    source_dir: str,
+    target_table: str,
+    checkpoint_dir: str,
+    versions_path: str,
+    table_path: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Apply feed deliveries to a target of latest versions: append the portions, then compact once.
+
+    The target must already exist with version columns (see
+    operators.versions).  Returns the target after compaction, which holds
+    the latest version of each posting and type over the snapshot and every
+    delivered file.
+    """
+    append_feed_versions(spark, source_dir, target_table, versions_path, checkpoint_dir, max_files_per_trigger)
+    return compact_versions(spark, target_table, versions_path, table_path)

@@ -66,12 +66,21 @@ def test_stream_upsert_equals_batch_merge(spark, data_root):
     target = "stream_test_latest"
     snapshot = versions.snapshot_versions(add_features(clean(normalize_names(spark.read.parquet(f"{data_dir}/job_postings.parquet")))))
     pipeline.write_table(snapshot, target, f"{root}/snapshot")
-    _deliver(spark, data_dir, landing, 1, 100, start)
-    feed.merge_feed_into(spark, landing, target, f"{root}/ck", f"{root}/versions", 9)
-    _deliver(spark, data_dir, landing, 101, 184, start)
-    streamed = versions.without_version_columns(feed.merge_feed_into(spark, landing, target, f"{root}/ck", f"{root}/versions", 9))
     batch = jobs.latest_postings_upsert(spark, data_dir, target="batch_test_latest")
-    assert normalized(streamed.collect()) == normalized(batch.select(*streamed.columns).collect())
+    _deliver(spark, data_dir, landing, 1, 100, start)
+    feed.merge_feed_into(spark, landing, target, f"{root}/ck", f"{root}/versions", f"{root}/c1", 9)
+    _deliver(spark, data_dir, landing, 101, 150, start)
+    # Portions appended but not yet compacted are already visible to readers.
+    feed.append_feed_versions(spark, landing, target, f"{root}/versions", f"{root}/ck", 9)
+    _deliver(spark, data_dir, landing, 151, 184, start)
+    feed.append_feed_versions(spark, landing, target, f"{root}/versions", f"{root}/ck", 9)
+    read_time = versions.without_version_columns(feed.latest_postings(spark, target, f"{root}/versions"))
+    compacted = versions.without_version_columns(feed.compact_versions(spark, target, f"{root}/versions", f"{root}/c2"))
+    expected = normalized(batch.select(*compacted.columns).collect())
+    assert normalized(read_time.collect()) == expected
+    assert normalized(compacted.collect()) == expected
+    again = feed.compact_versions(spark, target, f"{root}/versions", f"{root}/c3")
+    assert again.count() == compacted.count()
 
 
 def test_merge_is_idempotent_and_order_free(spark, data_root):
