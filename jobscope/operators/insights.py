@@ -222,3 +222,40 @@ def category_share(df: DataFrame, by: str = CATEGORY) -> DataFrame:
         "avg_salary",
         F.try_divide(F.col("avg_salary"), F.nullif(lowest, F.lit(0.0))).alias("pay_ratio"),
     )
+
+
+def pay_by_frequency(df: DataFrame, by: str = "salary_frequency") -> DataFrame:
+    """Per pay unit (Annual, Hourly, Daily): rows, mean bounds and midpoint, lowest and highest bound.
+
+    Bounds are never rescaled, so this shows how far apart the units are
+    before any pay report mixes them.  Most rows first, ties by unit.
+    """
+    stats = df.groupBy(col(by)).agg(
+        F.count(F.lit(1)).alias("job_count"),
+        F.avg("salary_range_from").alias("avg_salary_from"),
+        F.avg("salary_range_to").alias("avg_salary_to"),
+        F.avg(MIDPOINT).alias("avg_salary"),
+        F.min("salary_range_from").alias("min_salary"),
+        F.max("salary_range_to").alias("max_salary"),
+    )
+    return stats.orderBy(F.col("job_count").desc(), col(by).asc())
+
+
+def yearly_demand(df: DataFrame, by: str = "civil_service_title") -> DataFrame:
+    """Rows per (group, posting year) with the previous calendar year's rows and the growth over it.
+
+    Rows with no readable year are left out.  The window runs per group over
+    its yearly counts, at most one row per year.
+    """
+    counts = (
+        df.where(F.col(YEAR).isNotNull())
+        .groupBy(col(by), F.col(YEAR))
+        .agg(F.count(F.lit(1)).alias("job_count"))
+    )
+    order = Window.partitionBy(col(by)).orderBy(YEAR)
+    prev = F.when(F.lag(YEAR).over(order) == F.col(YEAR) - 1, F.lag("job_count").over(order))
+    out = counts.withColumn("prev_count", prev)
+    return out.select(
+        col(by), YEAR, "job_count", "prev_count",
+        (F.try_divide(F.col("job_count"), F.col("prev_count")) - 1).alias("growth"),
+    )

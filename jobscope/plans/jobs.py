@@ -262,6 +262,14 @@ def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.category_share(features(spark, data_dir), "job_category")
 
 
+def salary_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.pay_by_frequency(features(spark, data_dir))
+
+
+def title_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.yearly_demand(features(spark, data_dir), "civil_service_title")
+
+
 def kpi_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.report_table_rows(features(spark, data_dir))
 

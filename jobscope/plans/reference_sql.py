@@ -507,6 +507,22 @@ SELECT job_id, posting_type, posting_updated,
   salary_midpoint, salary_range_to
 FROM per_version"""
 
+SALARY_BY_FREQUENCY_SQL = POSTING_FEATURES_CTE + """
+SELECT salary_frequency, count(*) AS job_count, avg(salary_range_from) AS avg_salary_from,
+       avg(salary_range_to) AS avg_salary_to, avg(salary_midpoint) AS avg_salary,
+       min(salary_range_from) AS min_salary, max(salary_range_to) AS max_salary
+FROM features GROUP BY salary_frequency ORDER BY job_count DESC, salary_frequency"""
+
+TITLE_DEMAND_TREND_SQL = POSTING_FEATURES_CTE + """,
+yearly AS (
+  SELECT civil_service_title, posting_year, count(*) AS job_count
+  FROM features WHERE posting_year IS NOT NULL GROUP BY civil_service_title, posting_year
+)
+SELECT y.civil_service_title, y.posting_year, y.job_count, p.job_count AS prev_count,
+       y.job_count / p.job_count - 1 AS growth
+FROM yearly y LEFT JOIN yearly p
+  ON p.civil_service_title = y.civil_service_title AND p.posting_year = y.posting_year - 1"""
+
 # Queries with reference SQL, by name.
 QUERIES = {
     "normalize_names": NORMALIZE_NAMES_SQL,
@@ -564,4 +580,6 @@ QUERIES = {
     "stream_salary_by_category": STREAM_SALARY_BY_CATEGORY_SQL,
     "arrival_window_counts": ARRIVAL_WINDOW_COUNTS_SQL,
     "quality_metrics_per_batch": QUALITY_METRICS_PER_BATCH_SQL,
+    "salary_by_frequency": SALARY_BY_FREQUENCY_SQL,
+    "title_demand_trend": TITLE_DEMAND_TREND_SQL,
 }

@@ -20,7 +20,8 @@ READ_ONLY = [
     "top_postings_per_category", "top_skills", "skill_flags", "kpi_report_tables", "profile_raw_table",
     "table_shape", "summary_stats", "null_counts", "null_profile", "duplicate_count", "cardinality",
     "value_counts", "quality_metrics", "quality_metrics_per_batch", "approx_cardinality",
-    "approx_salary_quantiles", "approx_title_counts", "posting_change_log",
+    "approx_salary_quantiles", "approx_title_counts", "posting_change_log", "salary_by_frequency",
+    "title_demand_trend",
 ]
 
 
