@@ -61,10 +61,19 @@ def distinct_rows(stream: DataFrame, arrived_col: str = "arrived_at", delay: str
     return _with_event_time(stream, arrived_col, delay).dropDuplicates().drop(EVENT_TIME)
 
 
-def processed_feed(stream: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """The feed stream cleaned as in batch (dedupe, fill, filter, trim) with the derived columns."""
+def processed_feed(stream: DataFrame, delay: str = DEFAULT_DELAY, record_col: str | None = "record_id") -> DataFrame:
+    """The feed stream cleaned as in batch (dedupe, fill, filter, trim) with the derived columns.
+
+    Deliveries that share a record id are copies of one row, so deduplicating
+    on (record id, arrival time) removes exactly the rows that full-row
+    deduplication would, while the state holds two small keys per record
+    instead of whole postings.  With record_col=None every column is the key.
+    """
     named = normalize_names(stream)
-    cleaned = clean(named, dedupe=lambda d: distinct_rows(d, delay=delay))
+    if record_col is None:
+        cleaned = clean(named, dedupe=lambda d: distinct_rows(d, delay=delay))
+    else:
+        cleaned = clean(named, dedupe=lambda d: distinct_records(d, record_col, delay=delay))
     return add_features(cleaned)
 
 
