@@ -162,6 +162,7 @@ def clean(
     high: str = SALARY_TO,
     fill_text: str = FILL_TEXT,
     dedupe: bool | Callable[[DataFrame], DataFrame] = True,
+    missing_bound: str = "zero",
 ) -> DataFrame:
     """Deduplicate, fill salary bounds, keep valid salaries, fill and trim text.
 
@@ -170,7 +171,13 @@ def clean(
     before the full-row shuffle rather than after it.  The parts of the
     predicate that Parquet understands reach the scan.  Streaming callers pass
     their own deduplication (with a watermark) as dedupe.
+
+    missing_bound="zero" (the default) fills a missing or NaN bound with 0;
+    missing_bound="other" copies the other bound when it is known, so a
+    posting with only an upper bound keeps a midpoint at that bound.
     """
+    if missing_bound not in ("zero", "other"):
+        raise ValueError("missing_bound must be 'zero' or 'other'")
     require_salary_columns(df, low, high)
     fields = df.schema.fields
     types = {f.name: f.dataType for f in fields}
@@ -180,10 +187,17 @@ def clean(
         kept = dedupe(kept)
     elif dedupe:
         kept = deduplicate(kept)
+    def bound(name: str, other: str):
+        if missing_bound == "other":
+            gap = _missing(col(name), types[name])
+            known = F.when(_missing(col(other), types[other]), F.lit(None)).otherwise(col(other))
+            return zero_if_missing(F.when(gap, known).otherwise(col(name)), types[name])
+        return zero_if_missing(col(name), types[name])
+
     projected = kept.select(
         *[
             (
-                zero_if_missing(col(f.name), f.dataType)
+                bound(f.name, high if f.name == low else low)
                 if f.name in (low, high)
                 else F.trim(F.coalesce(col(f.name), F.lit(fill_text)))
                 if isinstance(f.dataType, StringType)
@@ -197,6 +211,10 @@ def clean(
     )
 
 
+def _missing(c, dtype):
+    return (c.isNull() | F.isnan(c)) if is_floating(dtype) else c.isNull()
+
+
 # ---------------------------------------------------------------- audit
 
 

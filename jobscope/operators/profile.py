@@ -40,10 +40,15 @@ def shape(df: DataFrame, stage: str | None = None) -> DataFrame:
     return out
 
 
-def column_classes(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """A row per column: name, 1-based position, simple type name and class; reads no rows."""
+def column_classes(
+    spark: SparkSession, df: DataFrame, numerical: Sequence[str] = NUMERICAL_TYPE_NAMES
+) -> DataFrame:
+    """A row per column: name, 1-based position, simple type name and class; reads no rows.
+
+    numerical lists the simple type names classed as numerical.
+    """
     rows = [
-        (f.name, i + 1, f.dataType.simpleString(), kind_of(f.dataType.simpleString()))
+        (f.name, i + 1, f.dataType.simpleString(), kind_of(f.dataType.simpleString(), numerical))
         for i, f in enumerate(df.schema.fields)
     ]
     return spark.createDataFrame(rows, "column_name string, position int, data_type string, kind string")

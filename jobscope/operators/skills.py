@@ -197,15 +197,17 @@ def term_matches(
     Case does not matter; punctuation inside a term must match exactly.  The
     vocabulary's size is checked first: up to BROADCAST_TERMS terms, its
     first words are intersected with each posting's words and the terms are
-    broadcast; beyond that, postings' words are joined to terms by a shuffle.
+    broadcast; beyond that, postings' words are joined to terms by a shuffle
+    and nothing about the vocabulary is collected.
     """
     text_col = text_col or find_text_column(df)
     prepared = prepare_terms(terms, term_col)
     narrow = df.select(*[col(c) for c in carry], F.lower(col(text_col)).alias("__t"))
     words = tokens(F.col("__t"))
-    size = prepared.count()
-    if size <= BROADCAST_TERMS:
-        firsts = sorted({r[0] for r in prepared.select("__tok").distinct().collect()})
+    # One bounded job checks the size: at most BROADCAST_TERMS + 1 first words reach the driver.
+    sample = prepared.select("__tok").limit(BROADCAST_TERMS + 1).collect()
+    if len(sample) <= BROADCAST_TERMS:
+        firsts = sorted({r[0] for r in sample})
         candidates = F.array_intersect(words, F.array(*[F.lit(t) for t in firsts if t]).cast("array<string>"))
         if "" in firsts:
             # Terms without letters or digits have no first word: test them on every row.

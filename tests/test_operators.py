@@ -170,3 +170,45 @@ def test_empty_table_reports(spark, data_root):
     assert all(r.null_pct == 0.0 for r in profile.null_profile(raw).collect())
     assert posting_features(raw).count() == 0
     assert kpis.top_categories(posting_features(raw)).count() == 0
+
+
+def test_missing_bound_can_copy_the_other(spark):
+    df = spark.createDataFrame([("a", None, 60000.0), ("b", 40000.0, float("nan")), ("c", 1.0, 3.0)],
+                               "job_category string, salary_range_from double, salary_range_to double")
+    got = {r.job_category: (r.salary_range_from, r.salary_range_to) for r in cleaning.clean(df, missing_bound="other").collect()}
+    assert got == {"a": (60000.0, 60000.0), "b": (40000.0, 40000.0), "c": (1.0, 3.0)}
+    with pytest.raises(ValueError):
+        cleaning.clean(df, missing_bound="mean")
+
+
+def test_single_steps(spark):
+    df = spark.createDataFrame([(None, " x ", None), ("y", None, 2.0)], "a string, b string, n double")
+    assert [tuple(r) for r in cleaning.fill_strings(df).collect()] == [("Unknown", " x ", None), ("y", "Unknown", 2.0)]
+    assert [tuple(r) for r in cleaning.trim_strings(df).collect()] == [(None, "x", None), ("y", None, 2.0)]
+    assert [r.n for r in cleaning.fill_numeric(df, ["n"]).collect()] == [0.0, 2.0]
+    assert cleaning.fill_numeric(df, ["n", "absent"]).collect() == df.collect()
+    assert cleaning.filter_valid_range(
+        spark.createDataFrame([(1, 0), (0, 0), (-1, 2)], "salary_range_from int, salary_range_to int")
+    ).count() == 2
+
+
+def test_ranking_helpers(spark):
+    from jobscope.operators.rank import ranked, top_k, top_n_per_group
+
+    df = spark.createDataFrame([("b", 2.0), ("a", 2.0), ("c", None), ("d", 5.0)], "k string, v double")
+    assert [r.k for r in ranked(df, "v", ["k"]).collect()] == ["d", "a", "b", "c"]
+    assert [r.k for r in top_k(df, "v", 2, ["k"]).collect()] == ["d", "a"]
+    groups = spark.createDataFrame([("g", i, float(i % 3)) for i in range(9)], "g string, i int, v double")
+    top = top_n_per_group(groups, ["g"], [("v", True), ("i", False)], 2).collect()
+    assert [(r.i, r["rank"]) for r in sorted(top, key=lambda r: r["rank"])] == [(2, 1), (5, 2)]
+
+
+def test_report_tables_are_bounded(spark, data_root):
+    from jobscope.plans.pipeline import report_tables
+
+    tables = report_tables(posting_features(spark.read.parquet(f"{data_root}/sf0.01/job_postings.parquet")))
+    sizes = {name: t.count() for name, t in tables.items()}
+    assert sizes["top_categories"] == 10 and sizes["salary_by_qualification"] == 15
+    assert sizes["salary_by_category"] == 10 and sizes["top_posting_per_agency"] == 15
+    asc = [r.avg_salary for r in tables["salary_by_category_ascending"].collect()]
+    assert asc == sorted(asc)
