@@ -172,29 +172,80 @@ def degree_correlation(df: DataFrame, text_col: str = "minimum_qual_requirements
 
 
 def robust_stats(
-    df: DataFrame, by: str = CATEGORY, value: str = MIDPOINT, trim: float = 0.1
+    df: DataFrame,
+    by: str = CATEGORY,
+    value: str = MIDPOINT,
+    trim: float = 0.1,
+    buckets: int = 128,
+    accuracy: int = 10000,
 ) -> DataFrame:
-    """Per group: rows, exact median and the mean after trimming floor(trim * n) rows from each end.
-
-    Rows are first counted per (group, value), so a hot group is reduced to
-    its distinct values before the ordered window; each repeated value still
-    counts separately in the median and the trimmed mean.
+    """Per group: rows, exact median and the mean after trimming floor(trim * n) values from each end.
+
+    Exact, without ordering a whole group in one task:
+
+    1. one aggregate gives each group's size, total and approximate bucket
+       edges (quantile sketch at buckets - 1 fractions);
+    2. distinct (group, value) counts are put into buckets and summed per
+       bucket; a window over each group's at most `buckets` bucket totals
+       gives every bucket's rank offset;
+    3. buckets lying wholly inside the kept ranks contribute their sums;
+       only the few buckets that hold a median rank or a trimming boundary
+       are ordered value by value, and each holds about n / buckets ranks
+       plus twice the sketch's n / accuracy error: under 1% of the group
+       with the defaults.
+
+    Each repeated value counts separately in the median and the trimmed mean.
     """
-    counts = df.groupBy(col(by), col(value).alias("__v")).agg(F.count(F.lit(1)).alias("__c"))
-    running = Window.partitionBy(col(by)).orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(col(by))
-    ranked = counts.select(
-        col(by), "__v", "__c",
-        F.sum("__c").over(running).alias("__cum"),
-        F.sum("__c").over(whole).alias("__n"),
+    g, v = col(by), col(value)
+    fractions = [i / buckets for i in range(1, buckets)]
+    groups = df.groupBy(g.alias("__g")).agg(
+        F.count(F.lit(1)).alias("job_count"),
+        F.count(v).alias("__n"),
+        F.percentile_approx(v, fractions, accuracy).alias("__edges") if fractions else F.array().alias("__edges"),
     )
-    ranked = ranked.select(
+    groups = groups.select(
         "*",
-        (F.col("__cum") - F.col("__c")).alias("__prev"),
         F.floor(F.col("__n") * F.lit(trim)).cast("bigint").alias("__k"),
         F.floor((F.col("__n") + 1) / 2).cast("bigint").alias("__r1"),
         (F.floor(F.col("__n") / 2) + 1).cast("bigint").alias("__r2"),
     )
+    counts = (
+        df.where(v.isNotNull())
+        .groupBy(g.alias("__g"), v.alias("__v"))
+        .agg(F.count(F.lit(1)).alias("__c"))
+    )
+    edges = groups.select("__g", F.coalesce(F.col("__edges"), F.array().cast("array<double>")).alias("__edges"))
+    bucketed = counts.join(edges, "__g").select(
+        "__g", "__v", "__c",
+        F.size(F.filter(F.col("__edges"), lambda e: e < F.col("__v"))).alias("__b"),
+    )
+    per_bucket = bucketed.groupBy("__g", "__b").agg(
+        F.sum("__c").alias("__bn"), F.sum(F.col("__v") * F.col("__c")).alias("__bs")
+    )
+    order = Window.partitionBy("__g").orderBy("__b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = per_bucket.withColumn("__lo", F.sum("__bn").over(order) - F.col("__bn")).join(
+        groups.select("__g", "__n", "__k", "__r1", "__r2"), "__g"
+    )
+    hi = F.col("__lo") + F.col("__bn")
+    kept_end = F.col("__n") - F.col("__k")
+    inner = (F.col("__lo") >= F.col("__k")) & (hi <= kept_end)
+    overlaps = (hi > F.col("__k")) & (F.col("__lo") < kept_end)
+    holds_median = ((F.col("__lo") < F.col("__r1")) & (F.col("__r1") <= hi)) | (
+        (F.col("__lo") < F.col("__r2")) & (F.col("__r2") <= hi)
+    )
+    flagged = ranked.select(
+        "__g", "__b", "__bs", "__lo", "__n", "__k", "__r1", "__r2",
+        inner.alias("__inner"), (overlaps & ~inner).alias("__partial"), holds_median.alias("__median"),
+    )
+    inner_sums = flagged.groupBy("__g").agg(F.sum(F.when(F.col("__inner"), F.col("__bs"))).alias("__inner_sum"))
+    needed = flagged.where(F.col("__partial") | F.col("__median")).select(
+        "__g", "__b", "__lo", "__n", "__k", "__r1", "__r2", "__partial"
+    )
+    within = Window.partitionBy("__g", "__b").orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    values = bucketed.join(needed, ["__g", "__b"]).select(
+        "*", (F.col("__lo") + F.sum("__c").over(within)).alias("__cum")
+    )
+    values = values.withColumn("__prev", F.col("__cum") - F.col("__c"))
 
     def at_rank(r):
         return F.max(F.when((F.col("__prev") < F.col(r)) & (F.col("__cum") >= F.col(r)), F.col("__v")))
@@ -203,12 +254,23 @@ def robust_stats(
         F.lit(0),
         F.least(F.col("__cum"), F.col("__n") - F.col("__k")) - F.greatest(F.col("__prev"), F.col("__k")),
     )
-    out = ranked.groupBy(col(by)).agg(
-        F.max("__n").cast("bigint").alias("job_count"),
-        ((at_rank("__r1") + at_rank("__r2")) / 2).alias("median_salary"),
-        F.try_divide(F.sum(F.col("__v") * kept), F.max(F.col("__n") - 2 * F.col("__k"))).alias("trimmed_mean_salary"),
+    edges_of_rank = values.groupBy("__g").agg(
+        at_rank("__r1").alias("__m1"),
+        at_rank("__r2").alias("__m2"),
+        F.sum(F.when(F.col("__partial"), F.col("__v") * kept)).alias("__partial_sum"),
+    )
+    out = (
+        groups.select("__g", "job_count", "__n", "__k")
+        .join(inner_sums, "__g", "left")
+        .join(edges_of_rank, "__g", "left")
+    )
+    trimmed_sum = F.coalesce(F.col("__inner_sum"), F.lit(0.0)) + F.coalesce(F.col("__partial_sum"), F.lit(0.0))
+    return out.select(
+        F.col("__g").alias(by),
+        F.col("job_count").cast("bigint").alias("job_count"),
+        ((F.col("__m1") + F.col("__m2")) / 2).alias("median_salary"),
+        F.when(F.col("__n") > 0, F.try_divide(trimmed_sum, F.col("__n") - 2 * F.col("__k"))).alias("trimmed_mean_salary"),
     )
-    return out
 
 
 def category_share(df: DataFrame, by: str = CATEGORY) -> DataFrame:

@@ -212,3 +212,35 @@ def test_report_tables_are_bounded(spark, data_root):
     assert sizes["salary_by_category"] == 10 and sizes["top_posting_per_agency"] == 15
     asc = [r.avg_salary for r in tables["salary_by_category_ascending"].collect()]
     assert asc == sorted(asc)
+
+
+def _brute_robust(values, trim=0.1):
+    xs = sorted(values)
+    n = len(xs)
+    k = int(n * trim)
+    median = (xs[(n + 1) // 2 - 1] + xs[n // 2]) / 2
+    kept = xs[k:n - k]
+    return n, median, sum(kept) / len(kept)
+
+
+@pytest.mark.parametrize("buckets", [1, 2, 4, 7, 1000])
+def test_robust_stats_is_exact_for_any_bucketing(spark, buckets):
+    import random
+
+    rng = random.Random(buckets)
+    groups = {
+        "hot": [float(rng.choice([10, 20, 20, 20, 30, 40, 50, 1000])) for _ in range(301)],
+        "wide": [rng.uniform(0, 1e5) for _ in range(200)],
+        "one": [5.0],
+        "two": [1.0, 4.0],
+        "ties": [7.0] * 50,
+    }
+    rows = [(g, x) for g, xs in groups.items() for x in xs]
+    df = spark.createDataFrame(rows, "job_category string, salary_midpoint double").repartition(5)
+    got = {r.job_category: r for r in insights.robust_stats(df, buckets=buckets).collect()}
+    for g, xs in groups.items():
+        n, median, trimmed = _brute_robust(xs)
+        r = got[g]
+        assert r.job_count == n
+        assert math.isclose(r.median_salary, median, rel_tol=1e-12)
+        assert math.isclose(r.trimmed_mean_salary, trimmed, rel_tol=1e-9)
