@@ -523,6 +523,73 @@ SELECT y.civil_service_title, y.posting_year, y.job_count, p.job_count AS prev_c
 FROM yearly y LEFT JOIN yearly p
   ON p.civil_service_title = y.civil_service_title AND p.posting_year = y.posting_year - 1"""
 
+# Columns of job_postings with their Spark type names, in table order.
+_POSTING_COLUMN_TYPES = (
+    ("job_id", "bigint"), ("agency", "string"), ("posting_type", "string"), ("number_of_positions", "bigint"),
+    ("business_title", "string"), ("civil_service_title", "string"), ("title_classification", "string"),
+    ("title_code_no", "string"), ("level", "string"), ("job_category", "string"),
+    ("full_time_part_time_indicator", "string"), ("career_level", "string"), ("salary_range_from", "double"),
+    ("salary_range_to", "double"), ("salary_frequency", "string"), ("work_location", "string"),
+    ("division_work_unit", "string"), ("job_description", "string"), ("minimum_qual_requirements", "string"),
+    ("preferred_skills", "string"), ("additional_information", "string"), ("to_apply", "string"),
+    ("hours_shift", "string"), ("work_location_1", "string"), ("recruitment_contact", "string"),
+    ("residency_requirement", "string"), ("posting_date", "string"), ("post_until", "date"),
+    ("posting_updated", "timestamp_ntz"), ("process_date", "timestamp_ntz"),
+)
+
+# Spark simple type name of a DuckDB column type, and the class of a Spark type name.
+_SPARK_TYPE = """CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int'
+  WHEN 'DOUBLE' THEN 'double' WHEN 'FLOAT' THEN 'float' WHEN 'DATE' THEN 'date' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+  WHEN 'BOOLEAN' THEN 'boolean' ELSE lower(data_type) END"""
+
+_KIND = """CASE WHEN {t} = 'string' THEN 'categorical' WHEN {t} IN ('int', 'bigint', 'float', 'double') THEN 'numerical'
+  ELSE 'neither' END"""
+
+COLUMN_CLASSES_SQL = f"""
+WITH cols AS (
+  SELECT column_name, CAST(ordinal_position AS INTEGER) AS position, {_SPARK_TYPE} AS data_type
+  FROM information_schema.columns WHERE table_name = 'job_postings'
+)
+SELECT column_name, position, data_type, {_KIND.format(t="data_type")} AS kind FROM cols"""
+
+VALIDATE_SCHEMA_SQL = f"""
+WITH required(column_name, expected) AS (VALUES
+  ('salary_range_from', 'numeric'), ('salary_range_to', 'numeric'), ('job_category', 'string'),
+  ('agency', 'string'), ('business_title', 'string'), ('minimum_qual_requirements', 'string'),
+  ('posting_date', 'string')),
+found AS (
+  SELECT column_name, {_SPARK_TYPE} AS found_type FROM information_schema.columns WHERE table_name = 'job_postings'
+)
+SELECT r.column_name, r.expected, f.found_type,
+  coalesce(CASE r.expected WHEN 'numeric' THEN f.found_type IN ('int', 'bigint', 'float', 'double')
+                           ELSE f.found_type = 'string' END, false) AS ok
+FROM required r LEFT JOIN found f ON f.column_name = r.column_name"""
+
+SUMMARY_STATS_SQL = "\nUNION ALL\n".join(
+    (
+        f"SELECT '{c}' AS column_name, count({c}) AS value_count, NULL::DOUBLE AS mean, NULL::DOUBLE AS stddev, "
+        f"NULL::DOUBLE AS min_number, NULL::DOUBLE AS max_number, min({c}) AS min_text, max({c}) AS max_text "
+        f"FROM job_postings"
+    )
+    if t == "string"
+    else (
+        f"SELECT '{c}' AS column_name, count({c}) AS value_count, avg({c}::DOUBLE) AS mean, "
+        f"stddev_samp({c}::DOUBLE) AS stddev, min({c}::DOUBLE) AS min_number, max({c}::DOUBLE) AS max_number, "
+        f"NULL::VARCHAR AS min_text, NULL::VARCHAR AS max_text FROM job_postings"
+    )
+    for c, t in _POSTING_COLUMN_TYPES
+    if t in ("string", "bigint", "double")
+)
+
+PROFILE_RAW_TABLE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, '{t}' AS data_type, "
+    + ("'categorical'" if t == "string" else "'numerical'" if t in ("bigint", "double") else "'neither'")
+    + f" AS kind, count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+    f"coalesce(100.0 * count(*) FILTER (WHERE {c} IS NULL) / nullif(count(*), 0), 0.0) AS null_pct, "
+    f"count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) AS distinct_count FROM job_postings"
+    for c, t in _POSTING_COLUMN_TYPES
+)
+
 # Queries with reference SQL, by name.
 QUERIES = {
     "normalize_names": NORMALIZE_NAMES_SQL,
@@ -580,6 +647,10 @@ QUERIES = {
     "stream_salary_by_category": STREAM_SALARY_BY_CATEGORY_SQL,
     "arrival_window_counts": ARRIVAL_WINDOW_COUNTS_SQL,
     "quality_metrics_per_batch": QUALITY_METRICS_PER_BATCH_SQL,
+    "column_classes": COLUMN_CLASSES_SQL,
+    "validate_schema": VALIDATE_SCHEMA_SQL,
+    "summary_stats": SUMMARY_STATS_SQL,
+    "profile_raw_table": PROFILE_RAW_TABLE_SQL,
     "salary_by_frequency": SALARY_BY_FREQUENCY_SQL,
     "title_demand_trend": TITLE_DEMAND_TREND_SQL,
 }
