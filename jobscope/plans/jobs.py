@@ -17,7 +17,7 @@ from jobscope.operators.features import skill_flags as flag_skills
 from jobscope.plans import pipeline
 from jobscope.plans.workspace import run_folder
 from jobscope.sources.files import POSTINGS_SCHEMA, read_csv, write_csv, write_files
-from jobscope.sources.tables import register_parquet, replace_table
+from jobscope.sources.tables import register_parquet, replace_table, write_table
 
 POSTINGS = "job_postings"
 FEED = "posting_feed"
@@ -317,7 +317,7 @@ def latest_postings_upsert(spark: SparkSession, data_dir: str, target: str = "la
     """Build the target from the snapshot, merge the feed into it, and return it."""
     snapshot, updates = snapshot_and_feed_versions(spark, data_dir)
     root = run_folder(spark, target)
-    pipeline.write_table(snapshot, target, f"{root}/snapshot")
+    write_table(snapshot, target, f"{root}/snapshot")
     merged = replace_table(spark, versions.merge(spark.table(target), updates), target, f"{root}/merged")
     return versions.without_version_columns(merged)
 
@@ -330,7 +330,7 @@ def posting_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_invalid_postings(spark: SparkSession, data_dir: str, table: str = "quarantined_feed") -> DataFrame:
     """Write rejected feed records to a quarantine table and return it."""
     accepted, rejected = cleaning.split_invalid(raw_feed(spark, data_dir))
-    pipeline.write_table(rejected, table, run_folder(spark, table))
+    write_table(rejected, table, run_folder(spark, table))
     return spark.table(table)
 
 

@@ -19,7 +19,7 @@ from jobscope.operators.kpis import (
 )
 from jobscope.operators.profile import duplicate_count, shape
 from jobscope.operators.skills import top_skills
-from jobscope.sources.tables import read_table
+from jobscope.sources.tables import read_table, write_table
 
 
 def posting_features(raw: DataFrame) -> DataFrame:
@@ -27,14 +27,6 @@ def posting_features(raw: DataFrame) -> DataFrame:
     return add_features(clean(normalize_names(raw)))
 
 
-def write_table(df: DataFrame, name: str, path: str | None = None) -> None:
-    """Replace a catalog table's rows and schema; with a path the table's files live there."""
-    writer = df.write.mode("overwrite")
-    if path is not None:
-        writer = writer.option("path", path)
-    writer.saveAsTable(name)
-
-
 def process_postings(
     spark: SparkSession,
     source_table: str,

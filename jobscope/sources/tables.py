@@ -29,9 +29,16 @@ def from_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType | s
     return spark.createDataFrame(list(rows), schema)
 
 
-def write_table(df: DataFrame, name: str, mode: str = "overwrite") -> None:
-    """Write a frame to a managed catalog table; overwrite replaces rows and schema."""
-    df.write.mode(mode).option("overwriteSchema", "true").saveAsTable(name)
+def write_table(df: DataFrame, name: str, path: str | None = None, mode: str = "overwrite") -> None:
+    """Write a frame to a catalog table; overwrite replaces its rows and schema.
+
+    With a path the table's files live there (an external table); without
+    one they go to the session's warehouse folder.
+    """
+    writer = df.write.mode(mode)
+    if path is not None:
+        writer = writer.option("path", path)
+    writer.saveAsTable(name)
 
 
 def replace_table(spark: SparkSession, df: DataFrame, name: str, path: str | None = None) -> DataFrame:

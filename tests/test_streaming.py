@@ -13,7 +13,7 @@ from jobscope.operators import versions
 from jobscope.operators.clean import clean, normalize_names
 from jobscope.operators.features import add_features
 from jobscope.plans import jobs, pipeline
-from jobscope.sources.files import FEED_SCHEMA
+from jobscope.sources.tables import write_table
 from jobscope.streaming import feed
 from tests.compare import normalized
 
@@ -65,7 +65,7 @@ def test_stream_upsert_equals_batch_merge(spark, data_root):
     data_dir, root, landing, start = _waves(spark, data_root)
     target = "stream_test_latest"
     snapshot = versions.snapshot_versions(add_features(clean(normalize_names(spark.read.parquet(f"{data_dir}/job_postings.parquet")))))
-    pipeline.write_table(snapshot, target, f"{root}/snapshot")
+    write_table(snapshot, target, f"{root}/snapshot")
     batch = jobs.latest_postings_upsert(spark, data_dir, target="batch_test_latest")
     _deliver(spark, data_dir, landing, 1, 100, start)
     feed.merge_feed_into(spark, landing, target, f"{root}/ck", f"{root}/versions", f"{root}/c1", 9)
