@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -84,10 +85,17 @@ def _run(writer, await_seconds: float | None = None) -> None:
         raise query.exception()
 
 
+def _missing_path(exc: AnalysisException) -> bool:
+    return "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc)
+
+
 def _read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet files at path, or an empty frame when nothing was written there yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception:
+    except AnalysisException as exc:
+        if not _missing_path(exc):
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -275,7 +283,9 @@ def _pending_versions(spark: SparkSession, target_table: str, versions_path: str
     mark = compacted_through(spark, target_table)
     try:
         versions = spark.read.parquet(versions_path)
-    except Exception:
+    except AnalysisException as exc:
+        if not _missing_path(exc):
+            raise
         return None
     pending = versions.where(F.col(VERSION_BATCH) > mark)
     if through is not None:
@@ -301,7 +311,9 @@ def compact_versions(spark: SparkSession, target_table: str, versions_path: str,
     recover_table(spark, target_table)
     try:
         latest_batch = spark.read.parquet(versions_path).agg(F.max(VERSION_BATCH)).first()[0]
-    except Exception:
+    except AnalysisException as exc:
+        if not _missing_path(exc):
+            raise
         latest_batch = None
     if latest_batch is None or latest_batch <= compacted_through(spark, target_table):
         return spark.table(target_table)
