@@ -50,3 +50,28 @@ def test_top_n_limits_before_the_shuffle(spark, data_root):
     df = jobs.top_postings_per_category(spark, f"{data_root}/sf0.001")
     plan = df._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("WindowGroupLimit") == 2
+
+
+def test_building_transforms_runs_no_job(spark, data_root):
+    from jobscope.operators import insights, kpis, profile, skills
+    from jobscope.operators.clean import clean, cleaning_audit, normalize_names
+    from jobscope.operators.features import add_features, skill_flags
+
+    raw = normalize_names(spark.read.parquet(f"{data_root}/sf0.001/job_postings.parquet"))
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("build-only", "building plans")
+    try:
+        processed = add_features(clean(raw))
+        built = [
+            cleaning_audit(raw), profile.null_profile(raw), profile.profile_columns(raw), profile.quality_metrics(raw),
+            kpis.top_categories(processed), kpis.salary_distribution(processed),
+            kpis.top_posting_per_group(processed, "agency"), skills.top_skills(processed),
+            skills.skill_cooccurrence(processed), skill_flags(processed), insights.robust_stats(processed),
+            insights.salary_trend(processed), insights.recent_activity(processed),
+        ]
+        assert all(b.columns for b in built)
+        assert tracker.getJobIdsForGroup("build-only") == []
+        raw.limit(1).count()
+        assert tracker.getJobIdsForGroup("build-only") != []
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
