@@ -41,3 +41,31 @@ def test_reports_ignore_partitioning(spark, rows):
         assert len(best) == len({r.agency for r in df.select("agency").collect()})
         answers.append((normalized(by_category.collect()), [tuple(r) for r in best], [tuple(r) for r in kpis.top_categories(df).collect()]))
     assert answers[0] == answers[1]
+
+
+# Generated text mixes the characters that break naive CSV handling; it is made up for the test.
+awkward_text = st.one_of(
+    st.none(),
+    st.text(alphabet=st.sampled_from(list('ab ,"\n\r\t é;') + ["\\"]), max_size=12),
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.integers(0, 10**6), awkward_text, awkward_text, st.one_of(st.none(), st.floats(allow_nan=True, allow_infinity=False))), max_size=15))
+def test_csv_round_trip_is_exact(spark, rows):
+    import math
+    import os
+    import tempfile
+
+    from jobscope.sources.files import read_csv, write_csv
+
+    schema = "id bigint, a string, b string, x double"
+    df = spark.createDataFrame(rows, schema)
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-prop-"), "out")
+    write_csv(df, path)
+    back = [tuple(r) for r in read_csv(spark, path, df.schema).collect()]
+
+    def key(r):
+        return tuple("nan" if isinstance(v, float) and math.isnan(v) else repr(v) for v in r)
+
+    assert sorted(map(key, back)) == sorted(map(key, rows))
