@@ -91,8 +91,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return reader.csv(path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write CSV with a header that read_csv reads back unchanged."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write CSV with a header that read_csv reads back unchanged.
+
+    By default the folder must not exist yet; pass mode="overwrite" only for
+    a folder whose contents may be replaced.
+    """
     (
         df.write.mode(mode)
         .option("header", True)
@@ -115,10 +119,12 @@ def write_files(
     path: str,
     fmt: str = "parquet",
     partition_by: Sequence[str] | None = None,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> None:
-    """Write Parquet or CSV files, optionally partitioned; overwrite replaces the folder.
+    """Write Parquet or CSV files, optionally partitioned.
 
+    By default the folder must not exist yet; mode="overwrite" replaces it
+    and should only be passed for a folder whose contents may be replaced.
     No repartition is forced: each task writes its own rows, so a hot
     partition value never lands in a single task.
     """

@@ -14,12 +14,13 @@ older than the watermark delay.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from jobscope.functions.columns import col
 from jobscope.operators.clean import clean, normalize_names
@@ -144,20 +145,43 @@ def deduplicate_feed(
     return _read_parquet_or_empty(spark, target_dir, out.schema)
 
 
+RESULT_BATCH = "result_batch"
+RESULT_RUN = "result_run"
+
+
 def _complete_result(
     spark: SparkSession,
     aggregated: DataFrame,
     result_dir: str,
     checkpoint_dir: str,
 ) -> DataFrame:
-    """Keep a streaming aggregate in complete mode and rewrite result_dir after every micro-batch."""
+    """Keep a streaming aggregate in complete mode; each micro-batch adds its full result under result_dir.
+
+    Results are appended, never rewritten: every micro-batch writes its
+    complete result to its own (batch, run) partition, and readers take the
+    latest batch.  A replayed batch writes the same result again under a new
+    run, and either copy is the answer.
+    """
+    run = uuid.uuid4().hex[:12]
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_dir)
+        tagged = batch.select("*", F.lit(int(batch_id)).cast("bigint").alias(RESULT_BATCH), F.lit(run).alias(RESULT_RUN))
+        tagged.write.mode("append").partitionBy(RESULT_BATCH, RESULT_RUN).parquet(result_dir)
 
     writer = aggregated.writeStream.outputMode("complete").foreachBatch(save).option("checkpointLocation", checkpoint_dir)
     _run(writer)
-    return _read_parquet_or_empty(spark, result_dir, aggregated.schema)
+    return latest_result(spark, result_dir, aggregated.schema)
+
+
+def latest_result(spark: SparkSession, result_dir: str, schema: StructType) -> DataFrame:
+    """The newest complete result written by _complete_result (empty before the first batch)."""
+    stored = StructType(schema.fields + [StructField(RESULT_BATCH, LongType()), StructField(RESULT_RUN, StringType())])
+    results = _read_parquet_or_empty(spark, result_dir, stored)
+    # Each step joins a one-row aggregate, broadcast on an equality.
+    last_batch = results.agg(F.max(RESULT_BATCH).alias("__b"))
+    at_last = results.join(F.broadcast(last_batch), F.col(RESULT_BATCH) == F.col("__b"))
+    first_run = at_last.agg(F.min(RESULT_RUN).alias("__r"))
+    return at_last.join(F.broadcast(first_run), F.col(RESULT_RUN) == F.col("__r")).select(*schema.names)
 
 
 def category_counts(
@@ -259,8 +283,9 @@ def append_feed_versions(
     """Append each arriving portion of the feed, as versions, to a folder partitioned by micro-batch.
 
     A portion costs a write of its own rows only; the target is not touched.
-    A replayed portion overwrites just its own partition, so the versions
-    are exactly once.  Rows without a posting id are left out.
+    Writes only append: a replayed portion adds its versions again, which
+    the merge ignores because it keeps the greatest version per key.  Rows
+    without a posting id are left out.
     """
     recover_table(spark, target_table)
     columns = _target_columns(spark, target_table)
@@ -268,12 +293,7 @@ def append_feed_versions(
 
     def save(batch: DataFrame, batch_id: int) -> None:
         rows = feed_versions(prep(batch), columns).withColumn(VERSION_BATCH, F.lit(int(batch_id)).cast("bigint"))
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(VERSION_BATCH)
-            .parquet(versions_path)
-        )
+        rows.write.mode("append").partitionBy(VERSION_BATCH).parquet(versions_path)
 
     stream = feed_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(save).option("checkpointLocation", checkpoint_dir))

@@ -6,6 +6,7 @@ import glob
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from jobscope.operators.clean import normalize_names, split_invalid
@@ -27,8 +28,11 @@ def test_export_round_trips_through_parquet_and_csv(spark, data_root):
     assert normalized(parquet.collect()) == expected
     assert normalized(csv.collect()) == expected
     assert glob.glob(f"{root}/parquet/posting_year=__HIVE_DEFAULT_PARTITION__")
-    write_files(processed.limit(3), f"{root}/parquet", "parquet", partition_by=["posting_year"])
+    # This test owns the folder, so it may ask for it to be replaced.
+    write_files(processed.limit(3), f"{root}/parquet", "parquet", partition_by=["posting_year"], mode="overwrite")
     assert spark.read.parquet(f"{root}/parquet").count() == 3
+    with pytest.raises(Exception):
+        write_files(processed, f"{root}/parquet", "parquet")
 
 
 def test_csv_keeps_padding_empty_text_and_line_breaks(spark):
