@@ -244,3 +244,32 @@ def test_robust_stats_is_exact_for_any_bucketing(spark, buckets):
         assert r.job_count == n
         assert math.isclose(r.median_salary, median, rel_tol=1e-12)
         assert math.isclose(r.trimmed_mean_salary, trimmed, rel_tol=1e-9)
+
+
+@pytest.mark.parametrize("hot_rows,buckets", [(1_000_000, 1024), (10, 4), (0, 1), (5, 1000)])
+def test_positions_within_groups_with_hot_groups(spark, hot_rows, buckets):
+    from jobscope.operators.rank import positions_within_groups
+
+    rows = [("hot", float(i * 7 % 101)) for i in range(101)] + [("small", 3.0), ("small", 1.0)] + [("one", 9.0)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(4)
+    out = positions_within_groups(df, ["g"], "v", hot_rows=hot_rows, buckets=buckets, accuracy=1000).collect()
+    got = {(r.g, r.v): (r.position, r.group_rows) for r in out}
+    expected = {}
+    for g in {"hot", "small", "one"}:
+        vs = sorted(v for gg, v in rows if gg == g)
+        for i, v in enumerate(vs):
+            expected[(g, v)] = (i + 1, len(vs))
+    assert got == expected
+
+
+def test_change_log_hot_path_matches_plain_windows(spark, data_root):
+    from jobscope.operators import versions
+    from jobscope.plans import jobs
+
+    snapshot, updates = jobs.snapshot_and_feed_versions(spark, f"{data_root}/odd")
+    all_versions = snapshot.unionByName(updates)
+    plain = versions.change_log(all_versions)
+    split = versions.change_log(all_versions, hot_rows=1, buckets=4, accuracy=1000)
+    from tests.compare import normalized
+
+    assert normalized(split.collect()) == normalized(plain.collect())
