@@ -273,3 +273,15 @@ def test_change_log_hot_path_matches_plain_windows(spark, data_root):
     from tests.compare import normalized
 
     assert normalized(split.collect()) == normalized(plain.collect())
+
+
+def test_large_vocabulary_path_matches_broadcast_path(spark, data_root, monkeypatch):
+    from jobscope.plans import jobs
+
+    features = jobs.features(spark, f"{data_root}/sf0.01")
+    terms = spark.read.parquet(f"{data_root}/sf0.01/skill_vocabulary.parquet").select("skill_id", "skill", "family")
+    small = skills.term_matches(features, terms, "job_description").groupBy("skill_id").count()
+    expected = sorted(map(tuple, small.collect()))
+    monkeypatch.setattr(skills, "BROADCAST_TERMS", 2)
+    large = skills.term_matches(features, terms, "job_description").groupBy("skill_id").count()
+    assert sorted(map(tuple, large.collect())) == expected
