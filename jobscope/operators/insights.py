@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobscope.functions.columns import col
+from jobscope.functions.dates import parse_posting_date
 from jobscope.functions.text import degree_level
 
 CATEGORY = "job_category"
@@ -321,3 +322,22 @@ def yearly_demand(df: DataFrame, by: str = "civil_service_title") -> DataFrame:
         col(by), YEAR, "job_count", "prev_count",
         (F.try_divide(F.col("job_count"), F.col("prev_count")) - 1).alias("growth"),
     )
+
+
+def posting_duration(
+    df: DataFrame, by: str = "agency", date_col: str = "posting_date", until_col: str = "post_until"
+) -> DataFrame:
+    """Per group: postings whose posting date and closing date are both readable, and the days between.
+
+    Days are the closing date minus the posting date (negative when the
+    closing date comes first).  Longest mean first, ties by group.
+    """
+    days = F.datediff(col(until_col), parse_posting_date(col(date_col)))
+    spans = df.select(col(by), days.alias("__days")).where(F.col("__days").isNotNull())
+    stats = spans.groupBy(col(by)).agg(
+        F.count(F.lit(1)).alias("job_count"),
+        F.avg("__days").alias("avg_days"),
+        F.min("__days").alias("min_days"),
+        F.max("__days").alias("max_days"),
+    )
+    return stats.orderBy(F.col("avg_days").desc(), col(by).asc())

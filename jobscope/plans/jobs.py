@@ -270,6 +270,10 @@ def title_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.yearly_demand(features(spark, data_dir), "civil_service_title")
 
 
+def posting_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.posting_duration(features(spark, data_dir), "agency")
+
+
 def kpi_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.report_table_rows(features(spark, data_dir))
 

@@ -523,6 +523,16 @@ SELECT y.civil_service_title, y.posting_year, y.job_count, p.job_count AS prev_c
 FROM yearly y LEFT JOIN yearly p
   ON p.civil_service_title = y.civil_service_title AND p.posting_year = y.posting_year - 1"""
 
+POSTING_DURATION_SQL = POSTING_FEATURES_CTE + f""",
+spans AS (
+  SELECT agency, date_diff('day', CASE WHEN regexp_full_match(posting_date, '{_ISO_DATE}')
+    THEN CAST(try_strptime(substr(posting_date, 1, 10), '%Y-%m-%d') AS DATE) END, post_until) AS days
+  FROM features
+)
+SELECT agency, count(*) AS job_count, avg(days) AS avg_days, CAST(min(days) AS INTEGER) AS min_days,
+       CAST(max(days) AS INTEGER) AS max_days
+FROM spans WHERE days IS NOT NULL GROUP BY agency ORDER BY avg_days DESC, agency"""
+
 # Columns of job_postings with their Spark type names, in table order.
 _POSTING_COLUMN_TYPES = (
     ("job_id", "bigint"), ("agency", "string"), ("posting_type", "string"), ("number_of_positions", "bigint"),
@@ -653,4 +663,5 @@ QUERIES = {
     "profile_raw_table": PROFILE_RAW_TABLE_SQL,
     "salary_by_frequency": SALARY_BY_FREQUENCY_SQL,
     "title_demand_trend": TITLE_DEMAND_TREND_SQL,
+    "posting_duration": POSTING_DURATION_SQL,
 }

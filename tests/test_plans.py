@@ -21,7 +21,7 @@ READ_ONLY = [
     "table_shape", "summary_stats", "null_counts", "null_profile", "duplicate_count", "cardinality",
     "value_counts", "quality_metrics", "quality_metrics_per_batch", "approx_cardinality",
     "approx_salary_quantiles", "approx_title_counts", "posting_change_log", "salary_by_frequency",
-    "title_demand_trend",
+    "title_demand_trend", "posting_duration",
 ]
 
 

@@ -24,7 +24,7 @@ ORDERED = {
     "top_categories", "salary_by_category", "agency_salary_summary", "career_level_salary",
     "salary_by_qualification", "top_posting_per_agency", "top_skills", "top_skills_whole_word",
     "top_skills_from_vocabulary", "skill_premium", "recent_hiring", "recent_hiring_by_category",
-    "salary_by_frequency",
+    "salary_by_frequency", "posting_duration",
 }
 
 NAMES = sorted(set(reference_sql.QUERIES) - DELIVERED)
