@@ -3,9 +3,10 @@
 Every job reads the folder as a file stream, keeps its progress in a
 checkpoint folder and runs with an available-now trigger, so a run processes
 the files that have arrived and stops; a later run continues where the last
-one stopped.  Sinks are exactly-once: the Parquet file sink commits through
-its own log, complete-mode results are rewritten whole, and merges are
-idempotent.
+one stopped.  Sinks are exactly-once and append-only: the Parquet file sink
+commits through its own log, complete-mode results are appended per
+micro-batch and read back as the latest one, and the version merge is
+idempotent, so a replayed portion changes nothing.
 
 Copies of a delivery record share their arrival time, so deduplication keys
 include the arrival time and a watermark on it lets the state forget records
