@@ -285,3 +285,14 @@ def test_large_vocabulary_path_matches_broadcast_path(spark, data_root, monkeypa
     monkeypatch.setattr(skills, "BROADCAST_TERMS", 2)
     large = skills.term_matches(features, terms, "job_description").groupBy("skill_id").count()
     assert sorted(map(tuple, large.collect())) == expected
+
+
+def test_whole_word_counts_never_exceed_substring_counts(spark, data_root):
+    from jobscope.plans import jobs
+
+    features = jobs.features(spark, f"{data_root}/sf0.01")
+    substring = {r.Skill: r.job_count for r in skills.skill_stats(features).collect()}
+    whole = {r.Skill: r.job_count for r in skills.skill_stats(features, whole_word=True).collect()}
+    assert set(whole) == set(substring)
+    assert all(whole[s] <= substring[s] for s in whole)
+    assert whole["AI"] < substring["AI"]
