@@ -29,10 +29,15 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+# Joins that pair every row with every row of the other side.
+PAIRING_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
+
+
 @pytest.mark.parametrize("name", READ_ONLY)
-def test_no_python_in_plan(spark, data_root, name):
+def test_no_python_and_no_pairing_joins_in_plan(spark, data_root, name):
     plan = _plan(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
     assert not [n for n in PYTHON_NODES if n in plan]
+    assert not [n for n in PAIRING_JOINS if n in plan]
 
 
 @pytest.mark.parametrize("name", ["top_skills", "null_profile", "skill_premium", "quality_metrics"])
