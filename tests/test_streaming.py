@@ -94,3 +94,26 @@ def test_merge_is_idempotent_and_order_free(spark, data_root):
     assert normalized(split.collect()) == rows
     assert normalized(twice.collect()) == rows
     assert once.groupBy("job_id", "posting_type").count().where("count > 1").count() == 0
+
+
+def test_pay_and_arrival_windows_after_restart(spark, data_root):
+    data_dir, root, landing, start = _waves(spark, data_root)
+    _deliver(spark, data_dir, landing, 1, 80, start)
+    feed.salary_by_category(spark, landing, f"{root}/pay", f"{root}/ck1", 6)
+    feed.arrival_windows(spark, landing, f"{root}/days", f"{root}/ck2", 6)
+    _deliver(spark, data_dir, landing, 81, 184, start)
+    pay = feed.salary_by_category(spark, landing, f"{root}/pay", f"{root}/ck1", 6)
+    days = feed.arrival_windows(spark, landing, f"{root}/days", f"{root}/ck2", 6)
+
+    raw = normalize_names(spark.read.parquet(f"{data_dir}/posting_feed.parquet"))
+    from jobscope.operators.kpis import salary_distribution
+
+    expected_pay = salary_distribution(pipeline.posting_features(raw), "job_category")
+    assert normalized(pay.collect()) == normalized(expected_pay.collect())
+    records = raw.dropDuplicates(["record_id"])
+    late = F.col("posting_updated") < F.col("arrived_at") - F.expr("INTERVAL 24 HOURS")
+    expected_days = records.groupBy(F.to_date("arrived_at").alias("d")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(late).alias("late")
+    )
+    got = sorted((r.window_start.date(), r.record_count, r.late_count) for r in days.collect())
+    assert got == sorted((r.d, r.n, r.late) for r in expected_days.collect())
