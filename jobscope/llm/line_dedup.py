@@ -58,6 +58,8 @@ def shared_lines(
         .agg(F.count("*").alias("n"), F.max("id").alias("keeper"))
         .filter(F.col("n") >= least_documents)
     )
+    # Written first, so that the join can split a line that very many documents hold.
+    common = written(common, "common-lines")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("pos") % 64)
     return (
         lines.join(common, ["h", "g"])

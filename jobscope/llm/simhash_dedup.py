@@ -84,7 +84,7 @@ def near_pairs(points: DataFrame, distance: int = DISTANCE) -> DataFrame:
         F.posexplode(F.array(*(F.col("point").bitwiseAND(F.lit(m)) for m in signed))).alias("grid", "cell"),
     )
     sizes = cells.groupBy("grid", "cell").agg(F.count("*").alias("n")).filter("n > 1")
-    shared = written(cells.join(sizes, ["grid", "cell"]), "cells")
+    shared = written(cells.join(written(sizes, "cell-sizes"), ["grid", "cell"]), "cells")
     few = shared.filter(F.col("n") <= PAIRED_CELL)
     left = few.select("grid", "cell", F.col("value").alias("a"), F.col("point").alias("p"))
     right = few.select("grid", "cell", F.col("value").alias("b"), F.col("point").alias("q"))
