@@ -34,7 +34,7 @@ from jobscope.llm.frames import text_groups
 #: space before them, then white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of text whose pieces are encoded together.
-GROUP_CHARS = 16_000_000
+GROUP_CHARS = 5_000_000
 NONE = np.iinfo(np.int32).max
 
 
