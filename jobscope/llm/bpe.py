@@ -159,6 +159,10 @@ def encode_group(texts: list[str], merges: Merges, split: regex.Pattern) -> Iter
         yield tokens[jump + np.arange(len(jump))].tobytes()
 
 
+def decode_ids(ids: bytes | None, tokens: tuple[bytes, ...]) -> bytes:
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
+
+
 def encode(text: Column | str, tokens: tuple[bytes, ...], pattern: str = PATTERN) -> Column:
     """A text's token ids as packed little-endian 32-bit integers, without special tokens."""
 
@@ -166,7 +170,8 @@ def encode(text: Column | str, tokens: tuple[bytes, ...], pattern: str = PATTERN
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         merges, split = merges_of(tokens), regex.compile(pattern)
         for batch in batches:
-            yield pd.Series([b for g in text_groups(batch, GROUP_CHARS) for b in encode_group(g, merges, split)], dtype=object)
+            for group in text_groups(batch, GROUP_CHARS):
+                yield pd.Series(list(encode_group(group, merges, split)), dtype=object)
 
     return encoded(text)
 
@@ -177,6 +182,23 @@ def decode(ids: Column | str, tokens: tuple[bytes, ...]) -> Column:
     @F.pandas_udf("binary")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series([b"".join(map(tokens.__getitem__, np.frombuffer(x or b"", "<u4").tolist())) for x in batch], dtype=object)
+            yield pd.Series([decode_ids(x, tokens) for x in batch], dtype=object)
 
     return decoded(ids)
+
+
+def round_trip(text: Column | str, tokens: tuple[bytes, ...], pattern: str = PATTERN) -> Column:
+    """A struct of a text's packed token ids and the bytes they ``decoded`` to again.
+
+    The same as ``encode`` and then ``decode``, in one Python worker instead of two.
+    """
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        merges, split = merges_of(tokens), regex.compile(pattern)
+        for batch in batches:
+            for group in text_groups(batch, GROUP_CHARS):
+                ids = list(encode_group(group, merges, split))
+                yield pd.DataFrame({"ids": ids, "decoded": [decode_ids(x, tokens) for x in ids]}, dtype=object)
+
+    return both(text)

@@ -55,13 +55,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the bytes they decode to."""
-    tokens = vocabulary()
-    encoded = read(spark, data_dir, "documents").select("doc_id", bpe.encode("text", tokens).alias("ids"))
-    return encoded.select("doc_id", "ids", bpe.decode("ids", tokens).alias("decoded")).select(
+    tokens = read(spark, data_dir, "documents").select("doc_id", bpe.round_trip("text", vocabulary()).alias("found"))
+    return tokens.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        (F.octet_length("found.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("found.ids", 256).alias("ids_sha256"),
+        F.sha2("found.decoded", 256).alias("decoded_sha256"),
     )
 
 
