@@ -38,11 +38,12 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and whether they decode to its text again."""
-    tokens = vocabulary()
-    encoded = docs.select("doc_id", "text", bpe.encode("text", tokens).alias("ids"))
-    whole = F.coalesce("text", F.lit("")).cast("binary") == F.col("decoded")
-    return encoded.withColumn("decoded", bpe.decode("ids", tokens)).select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", whole.alias("round_trip")
+    tokens = docs.select("doc_id", "text", bpe.round_trip("text", vocabulary()).alias("found"))
+    return tokens.select(
+        "doc_id",
+        (F.octet_length("found.ids") / 4).cast("long").alias("n_tokens"),
+        "found.ids",
+        (F.coalesce("text", F.lit("")).cast("binary") == F.col("found.decoded")).alias("round_trip"),
     )
 
 
