@@ -8,7 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A calendar date yyyy-MM-dd, alone or followed by 'T' and a clock time.
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?$"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,9})?)?)?\z"
+# Month, day and year parted by slashes; day, English month and year parted by hyphens.
+US_DATE_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+NAMED_MONTH_TEXT = r"^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}\z"
 
 # Formats tried in order by parse_date when none are given.
 DEFAULT_DATE_FORMATS = ("yyyy-MM-dd", "M/d/yyyy")
@@ -26,6 +29,16 @@ def parse_posting_date(text: Column) -> Column:
     )
 
 
+def parse_mixed_date(text: Column) -> Column:
+    """Date of a text in any of the three forms above, without its outer spaces; else null."""
+    text = F.trim(text)
+    return F.coalesce(
+        parse_posting_date(text),
+        F.when(text.rlike(US_DATE_TEXT), F.try_to_date(text, "M/d/yyyy")),
+        F.when(text.rlike(NAMED_MONTH_TEXT), F.try_to_date(text, "d-MMM-yyyy")),
+    )
+
+
 def parse_date(text: Column, formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> Column:
     """First of the formats that parses the text, else null.
 

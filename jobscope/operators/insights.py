@@ -199,6 +199,8 @@ def robust_stats(
     """
     g, v = col(by), col(value)
     fractions = [i / buckets for i in range(1, buckets)]
+    # A struct, so that the joins below also match the null group.
+    g = F.struct(g.alias("key"))
     groups = df.groupBy(g.alias("__g")).agg(
         F.count(F.lit(1)).alias("job_count"),
         F.count(v).alias("__n"),
@@ -267,7 +269,7 @@ def robust_stats(
     )
     trimmed_sum = F.coalesce(F.col("__inner_sum"), F.lit(0.0)) + F.coalesce(F.col("__partial_sum"), F.lit(0.0))
     return out.select(
-        F.col("__g").alias(by),
+        F.col("__g.key").alias(by),
         F.col("job_count").cast("bigint").alias("job_count"),
         ((F.col("__m1") + F.col("__m2")) / 2).alias("median_salary"),
         F.when(F.col("__n") > 0, F.try_divide(trimmed_sum, F.col("__n") - 2 * F.col("__k"))).alias("trimmed_mean_salary"),

@@ -65,57 +65,3 @@ def best_per_group(
         *[col(b) for b in by],
         *[F.col("__best")[f"v{i}"].alias(c) for i, c in enumerate(columns)],
     )
-
-
-# Groups with more rows than this are numbered through value buckets rather than one window.
-HOT_GROUP_ROWS = 1_000_000
-
-
-def positions_within_groups(
-    df: DataFrame,
-    by: Sequence[str],
-    value: str,
-    position_col: str = "position",
-    size_col: str = "group_rows",
-    hot_rows: int = HOT_GROUP_ROWS,
-    buckets: int = 1024,
-    accuracy: int = 100000,
-) -> DataFrame:
-    """Each row's 1-based position in its group by value ascending, and the group's row count.
-
-    Rows must be distinct on (by, value).  Groups of at most hot_rows rows
-    are numbered with one window each, so no task holds more than hot_rows
-    rows of a group.  Larger groups, of which there are at most
-    rows / hot_rows, are split: a quantile sketch cuts each into `buckets`
-    value ranges, a window over a group's bucket totals gives each bucket's
-    offset, and rows are numbered within their bucket (about
-    rows / buckets + 2 * rows / accuracy of them).  The joins with the small
-    hot-group tables are left to adaptive execution, which broadcasts them
-    or splits skewed partitions.
-    """
-    keys = [col(b) for b in by]
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(size_col))
-    with_size = df.join(sizes, list(by))
-    normal = with_size.where(F.col(size_col) <= hot_rows)
-    w = Window.partitionBy(*keys).orderBy(col(value))
-    numbered = normal.withColumn(position_col, F.row_number().over(w))
-
-    hot = with_size.where(F.col(size_col) > hot_rows)
-    fractions = [i / buckets for i in range(1, buckets)]
-    if fractions:
-        edges = hot.groupBy(*keys).agg(F.percentile_approx(col(value), fractions, accuracy).alias("__edges"))
-        bucketed = hot.join(edges, list(by)).withColumn(
-            "__b", F.size(F.filter(F.coalesce(F.col("__edges"), F.array()), lambda e: e < col(value)))
-        ).drop("__edges")
-    else:
-        bucketed = hot.withColumn("__b", F.lit(0))
-    totals = bucketed.groupBy(*keys, F.col("__b")).agg(F.count(F.lit(1)).alias("__bn"))
-    running = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = totals.withColumn("__off", F.sum("__bn").over(running) - F.col("__bn")).drop("__bn")
-    within = Window.partitionBy(*keys, F.col("__b")).orderBy(col(value))
-    hot_numbered = (
-        bucketed.join(offsets, [*by, "__b"])
-        .withColumn(position_col, F.col("__off") + F.row_number().over(within))
-        .drop("__b", "__off")
-    )
-    return numbered.unionByName(hot_numbered)

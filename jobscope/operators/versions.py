@@ -16,11 +16,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobscope.functions.columns import col
-from jobscope.operators.rank import positions_within_groups
 
 KEY = ("job_id", "posting_type")
 UPDATED = "posting_updated"
@@ -89,20 +88,23 @@ def change_log(
     key: Sequence[str] = KEY,
     updated: str = UPDATED,
     values: Sequence[str] = ("salary_midpoint", "salary_range_to"),
-    **position_options,
 ) -> DataFrame:
     """One row per distinct (key, posting_updated): version number, count, current flag and values.
 
     Copies of a version count once; the values are those of the copy that
     the merge would prefer, by the same precedence.  The current version is
-    the latest one, which is the version the merge keeps.  Versions are
-    numbered with positions_within_groups, so a posting with a huge number
-    of versions is split across tasks; position_options passes its settings.
+    the latest one, which is the version the merge keeps.
     """
     per_version = _best_per(versions, [*key, updated], list(VERSION_COLUMNS)).select(
         *[col(k) for k in key], col(updated), *[col(v) for v in values]
     )
-    positioned = positions_within_groups(per_version, key, updated, "__version", "__versions", **position_options)
+    posting = Window.partitionBy(*[col(k) for k in key])
+    positioned = per_version.withColumns(
+        {
+            "__version": F.row_number().over(posting.orderBy(col(updated))),
+            "__versions": F.count(F.lit(1)).over(posting),
+        }
+    )
     numbered = positioned.select(
         *[col(k) for k in key],
         col(updated),

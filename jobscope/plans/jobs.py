@@ -17,6 +17,7 @@ from jobscope.operators.features import skill_flags as flag_skills
 from jobscope.plans import pipeline
 from jobscope.plans.workspace import run_folder
 from jobscope.sources.files import POSTINGS_SCHEMA, read_csv, write_csv, write_files
+from jobscope.functions.dates import parse_mixed_date
 from jobscope.sources.tables import register_parquet, replace_table, write_table
 
 POSTINGS = "job_postings"
@@ -49,6 +50,14 @@ def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_postings(spark, data_dir)
 
 
+def parse_posting_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw postings with posting_date as a date, read in all its forms, and its text as posting_date_text."""
+    text = F.col("posting_date")
+    return raw_postings(spark, data_dir).withColumns(
+        {"posting_date": parse_mixed_date(text), "posting_date_text": text}
+    )
+
+
 def clean_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean(raw_postings(spark, data_dir))
 
@@ -138,7 +147,7 @@ def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_title_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_distinct_per_group(features(spark, data_dir), "agency", "business_title")
+    return approx.approx_distinct_per_group(features(spark, data_dir), "agency", "business_title", rsd=0.01)
 
 
 # ---------------------------------------------------------------- reports
@@ -152,6 +161,17 @@ def salary_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.salary_distribution(features(spark, data_dir), "job_category")
 
 
+def annualized_salary_by_category(
+    spark: SparkSession, data_dir: str, hours_per_year: int = 2080, days_per_year: int = 260
+) -> DataFrame:
+    """salary_by_category with hourly and daily bounds converted to annual pay first."""
+    rows = clean_postings(spark, data_dir)
+    frequency = F.lower("salary_frequency")
+    times = F.when(frequency == "hourly", hours_per_year).when(frequency == "daily", days_per_year).otherwise(1)
+    annual = rows.withColumns({c: F.col(c) * times for c in (kpis.SALARY_FROM, kpis.SALARY_TO)})
+    return kpis.salary_distribution(add_features(annual), "job_category")
+
+
 def agency_salary_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.salary_distribution(features(spark, data_dir), "agency")
 
@@ -321,7 +341,7 @@ def latest_postings_upsert(spark: SparkSession, data_dir: str, target: str = "la
     """Build the target from the snapshot, merge the feed into it, and return it."""
     snapshot, updates = snapshot_and_feed_versions(spark, data_dir)
     root = run_folder(spark, target)
-    write_table(snapshot, target, f"{root}/snapshot")
+    write_table(versions.latest_versions(snapshot), target, f"{root}/snapshot")
     merged = replace_table(spark, versions.merge(spark.table(target), updates), target, f"{root}/merged")
     return versions.without_version_columns(merged)
 
@@ -331,9 +351,12 @@ def posting_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.change_log(snapshot.unionByName(updates))
 
 
-def quarantine_invalid_postings(spark: SparkSession, data_dir: str, table: str = "quarantined_feed") -> DataFrame:
-    """Write rejected feed records to a quarantine table and return it."""
+def quarantine_invalid_postings(
+    spark: SparkSession, data_dir: str, table: str = "quarantined_feed", accepted_table: str = "accepted_feed"
+) -> DataFrame:
+    """Write rejected feed records to a quarantine table and return it; the others go on, cleaned, to a second table."""
     accepted, rejected = cleaning.split_invalid(raw_feed(spark, data_dir))
+    write_table(cleaning.clean(accepted), accepted_table, run_folder(spark, accepted_table))
     write_table(rejected, table, run_folder(spark, table))
     return spark.table(table)
 

@@ -11,7 +11,8 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir (or set on the context).
 
-    Only a session without one (a local run) gets a fresh local folder.
+    A local session without one gets a fresh local folder.  On a cluster that
+    is an error, because executors would each write to a disk of their own.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -19,6 +20,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             spark.sparkContext.setCheckpointDir(root)
     if not root:
+        if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="jobscope-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

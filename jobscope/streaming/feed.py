@@ -8,9 +8,11 @@ commits through its own log, complete-mode results are appended per
 micro-batch and read back as the latest one, and the version merge is
 idempotent, so a replayed portion changes nothing.
 
-Copies of a delivery record share their arrival time, so deduplication keys
-include the arrival time and a watermark on it lets the state forget records
-older than the watermark delay.
+Files may arrive in any order and with old file times.  Deduplication
+therefore remembers every record id and has no watermark: a watermark would
+also discard late input.  Its state is one small key per record; on a large
+feed keep it in the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
@@ -31,8 +33,8 @@ from jobscope.operators.versions import VERSION_COLUMNS, feed_versions, merge
 from jobscope.sources.files import FEED_SCHEMA
 from jobscope.sources.tables import recover_table, replace_table
 
-EVENT_TIME = "__event_time"
-DEFAULT_DELAY = "1 day"
+# The file source skips files this much older than the newest one it has seen.
+MAX_FILE_AGE = "36500d"
 
 
 def feed_stream(
@@ -42,41 +44,30 @@ def feed_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """The Parquet files under source_dir (any depth) as a stream, oldest files first."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(source_dir)
 
 
-def _with_event_time(df: DataFrame, arrived_col: str, delay: str) -> DataFrame:
-    return df.withColumn(EVENT_TIME, col(arrived_col).cast("timestamp")).withWatermark(EVENT_TIME, delay)
+def distinct_records(stream: DataFrame, record_col: str = "record_id") -> DataFrame:
+    """Each delivery record once, whenever its copies arrive."""
+    return stream.dropDuplicates([record_col])
 
 
-def distinct_records(
-    stream: DataFrame, record_col: str = "record_id", arrived_col: str = "arrived_at", delay: str = DEFAULT_DELAY
-) -> DataFrame:
-    """Each delivery record once, keyed by record id and arrival time."""
-    return _with_event_time(stream, arrived_col, delay).dropDuplicates([record_col, EVENT_TIME]).drop(EVENT_TIME)
-
-
-def distinct_rows(stream: DataFrame, arrived_col: str = "arrived_at", delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Rows equal on every column once; the arrival time is among the columns."""
-    return _with_event_time(stream, arrived_col, delay).dropDuplicates().drop(EVENT_TIME)
-
-
-def processed_feed(stream: DataFrame, delay: str = DEFAULT_DELAY, record_col: str | None = "record_id") -> DataFrame:
+def processed_feed(stream: DataFrame, record_col: str | None = "record_id") -> DataFrame:
     """The feed stream cleaned as in batch (dedupe, fill, filter, trim) with the derived columns.
 
     Deliveries that share a record id are copies of one row, so deduplicating
-    on (record id, arrival time) removes exactly the rows that full-row
-    deduplication would, while the state holds two small keys per record
-    instead of whole postings.  With record_col=None every column is the key.
+    on it removes exactly the rows that full-row deduplication would, while
+    the state holds a small key per record instead of whole postings.  With
+    record_col=None every column is the key.
     """
     named = normalize_names(stream)
     if record_col is None:
-        cleaned = clean(named, dedupe=lambda d: distinct_rows(d, delay=delay))
+        cleaned = clean(named, dedupe=lambda d: d.dropDuplicates())
     else:
-        cleaned = clean(named, dedupe=lambda d: distinct_records(d, record_col, delay=delay))
+        cleaned = clean(named, dedupe=lambda d: distinct_records(d, record_col))
     return add_features(cleaned)
 
 
@@ -107,14 +98,13 @@ def incremental_refresh(
     target_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
-    delay: str = DEFAULT_DELAY,
 ) -> DataFrame:
     """Clean and derive features for newly arrived feed files and append them to the target folder.
 
     Returns the accumulated target, which equals posting_features over all
     files processed so far, however the files were split into runs.
     """
-    out = processed_feed(feed_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger), delay)
+    out = processed_feed(feed_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger))
     writer = (
         out.writeStream.format("parquet")
         .outputMode("append")
@@ -131,11 +121,10 @@ def deduplicate_feed(
     target_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
-    delay: str = DEFAULT_DELAY,
 ) -> DataFrame:
     """Append each delivery record once to the target folder; returns the accumulated target."""
     stream = normalize_names(feed_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger))
-    out = distinct_records(stream, delay=delay)
+    out = distinct_records(stream)
     writer = (
         out.writeStream.format("parquet")
         .outputMode("append")

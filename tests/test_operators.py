@@ -246,35 +246,6 @@ def test_robust_stats_is_exact_for_any_bucketing(spark, buckets):
         assert math.isclose(r.trimmed_mean_salary, trimmed, rel_tol=1e-9)
 
 
-@pytest.mark.parametrize("hot_rows,buckets", [(1_000_000, 1024), (10, 4), (0, 1), (5, 1000)])
-def test_positions_within_groups_with_hot_groups(spark, hot_rows, buckets):
-    from jobscope.operators.rank import positions_within_groups
-
-    rows = [("hot", float(i * 7 % 101)) for i in range(101)] + [("small", 3.0), ("small", 1.0)] + [("one", 9.0)]
-    df = spark.createDataFrame(rows, "g string, v double").repartition(4)
-    out = positions_within_groups(df, ["g"], "v", hot_rows=hot_rows, buckets=buckets, accuracy=1000).collect()
-    got = {(r.g, r.v): (r.position, r.group_rows) for r in out}
-    expected = {}
-    for g in {"hot", "small", "one"}:
-        vs = sorted(v for gg, v in rows if gg == g)
-        for i, v in enumerate(vs):
-            expected[(g, v)] = (i + 1, len(vs))
-    assert got == expected
-
-
-def test_change_log_hot_path_matches_plain_windows(spark, data_root):
-    from jobscope.operators import versions
-    from jobscope.plans import jobs
-
-    snapshot, updates = jobs.snapshot_and_feed_versions(spark, f"{data_root}/odd")
-    all_versions = snapshot.unionByName(updates)
-    plain = versions.change_log(all_versions)
-    split = versions.change_log(all_versions, hot_rows=1, buckets=4, accuracy=1000)
-    from tests.compare import normalized
-
-    assert normalized(split.collect()) == normalized(plain.collect())
-
-
 def test_large_vocabulary_path_matches_broadcast_path(spark, data_root, monkeypatch):
     from jobscope.plans import jobs
 
@@ -296,3 +267,40 @@ def test_whole_word_counts_never_exceed_substring_counts(spark, data_root):
     assert set(whole) == set(substring)
     assert all(whole[s] <= substring[s] for s in whole)
     assert whole["AI"] < substring["AI"]
+
+
+def test_posting_dates_in_all_forms(spark):
+    from jobscope.functions.dates import parse_mixed_date, parse_posting_date
+
+    dates = {
+        "2021-03-15": True, "2021-03-15T23:59:59.5": True, " 3/15/2021 ": True, "03/15/2021": True, "15-MAR-2021": True,
+        "15-mar-2021": True, "2021-03-15T99:99": False, "2021-03-15\n": False, "02/30/2021": False, "15/03/2021": False,
+        "15-XYZ-2021": False, "TBD": False, "": False, "on 3/15/2021": False, None: False,
+    }
+    df = spark.createDataFrame([(t,) for t in dates], "t string")
+    found = {r.t: r for r in df.select("t", parse_mixed_date(F.col("t")).alias("d"), parse_posting_date(F.col("t")).alias("iso")).collect()}
+    for text, good in dates.items():
+        assert str(found[text].d) == ("2021-03-15" if good else "None"), text
+        assert found[text].iso is None or good
+
+
+def test_robust_stats_of_the_null_group(spark):
+    from jobscope.operators import insights
+
+    df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 5.0)], "job_category string, salary_midpoint double")
+    got = {r.job_category: (r.median_salary, r.trimmed_mean_salary) for r in insights.robust_stats(df).collect()}
+    assert got == {None: (2.0, 2.0), "a": (5.0, 5.0)}
+
+
+def test_annualized_pay_uses_hours_and_days(spark, data_root):
+    from jobscope.plans import jobs
+
+    plain = {r.job_category: r for r in jobs.salary_by_category(spark, f"{data_root}/sf0.001").collect()}
+    same = jobs.annualized_salary_by_category(spark, f"{data_root}/sf0.001", hours_per_year=1, days_per_year=1).collect()
+    assert {r.job_category: r for r in same} == plain
+    rows = jobs.clean_postings(spark, f"{data_root}/sf0.001").collect()
+    scale = {"Hourly": 2080, "Daily": 260}
+    for r in jobs.annualized_salary_by_category(spark, f"{data_root}/sf0.001").collect():
+        own = [x for x in rows if x.job_category == r.job_category]
+        assert r.job_count == len(own)
+        assert r.max_salary == max(x.salary_range_to * scale.get(x.salary_frequency, 1) for x in own)

@@ -47,6 +47,17 @@ def test_incremental_refresh_equals_batch_after_restart(spark, data_root):
     assert again.count() == result.count()
 
 
+def test_late_batches_and_old_files_lose_no_rows(spark, data_root):
+    data_dir, root, landing, start = _waves(spark, data_root)
+    old = start - 40 * 86400
+    _deliver(spark, data_dir, landing, 93, 184, start)
+    feed.incremental_refresh(spark, landing, f"{root}/out", f"{root}/ck", 20)
+    _deliver(spark, data_dir, f"{landing}/late", 1, 92, old)
+    result = feed.incremental_refresh(spark, landing, f"{root}/out", f"{root}/ck", 20)
+    batch = pipeline.posting_features(spark.read.parquet(f"{data_dir}/posting_feed.parquet"))
+    assert normalized(result.collect()) == normalized(batch.select(*result.columns).collect())
+
+
 def test_record_dedup_and_running_counts(spark, data_root):
     data_dir, root, landing, start = _waves(spark, data_root)
     _deliver(spark, data_dir, landing, 1, 120, start)
