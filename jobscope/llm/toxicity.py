@@ -5,7 +5,8 @@ the L1 term leaves weights at zero until their gradients agree often enough.  Wh
 remains is a short list of slots and weights that any executor can hold.
 
 Features are the distinct words, word pairs, and pairs with one word between them, all
-lower-cased and hashed to ``2 ** SLOT_BITS`` slots.
+lower-cased and hashed to ``2 ** SLOT_BITS`` slots.  Insults also come in many inflected
+forms, each too rare to learn: so a word beginning is a feature too once the text repeats it.
 
 Results for odd rows: a null or empty text has only the intercept's score; labels other
 than 0 and 1 are ignored; a document labelled more than once counts as toxic if any of
@@ -26,6 +27,9 @@ from pyspark.sql import functions as F
 from jobscope.llm.decontamination import split_words
 
 SLOT_BITS = 22
+#: Bytes in a word's beginning, and how often a text must use it; each count is a feature.
+STEM_BYTES = 6
+STEM_COUNTS = (2, 3)
 #: Most labelled documents to learn from; those with the smallest hashed ids are taken.
 TRAINING_ROWS = 25_000
 PASSES = 8
@@ -36,9 +40,16 @@ PAIR, SKIP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 def slots(text: str | None) -> np.ndarray:
     """The distinct feature slots of a text; slot 0 is the intercept."""
-    words = np.array([zlib.crc32(w) for w in split_words((text or "").lower())], np.uint64)
+    found = split_words((text or "").lower())
+    words = np.array([zlib.crc32(w) for w in found], np.uint64)
+    stems, uses = np.unique(np.array([zlib.crc32(w[:STEM_BYTES]) for w in found], np.uint64), return_counts=True)
     spread = words * PAIR
-    hashed = np.concatenate((spread, (spread[:-1] ^ words[1:]) * SKIP, (spread[:-2] + words[2:]) * SKIP * PAIR))
+    hashed = np.concatenate((
+        spread,
+        (spread[:-1] ^ words[1:]) * SKIP,
+        (spread[:-2] + words[2:]) * SKIP * PAIR,
+        *((stems[uses >= n] + np.uint64(n << 32)) * SKIP for n in STEM_COUNTS),
+    ))
     return np.unique(np.concatenate(([0], hashed >> np.uint64(64 - SLOT_BITS))).astype(np.int64))
 
 

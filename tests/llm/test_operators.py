@@ -61,9 +61,10 @@ def test_repeated_passages_go_wherever_they_stand(documents):
         assert [(s["start"], s["end"]) for s in got[i]["spans"]] == [m.span() for m in re.finditer(b"\1+", gone)]
 
 
-def test_large_buckets_give_the_same_runs(documents, monkeypatch):
+@pytest.mark.parametrize("name", ["LARGE_BUCKET", "COMPARED_BYTES"])
+def test_split_work_gives_the_same_runs(documents, monkeypatch, name):
     plain = by_id(substring_dedup.remove_repeats(documents))
-    monkeypatch.setattr(substring_dedup, "LARGE_BUCKET", 0)
+    monkeypatch.setattr(substring_dedup, name, 0)
     assert by_id(substring_dedup.remove_repeats(documents)) == plain
 
 
@@ -177,6 +178,15 @@ def test_toxic_words_are_learnt(spark):
     assert by_id(documents.select("doc_id", toxicity.toxicity("text", none).alias("s")))[0]["s"] == 0.5
 
 
+def test_insults_are_learnt_across_their_forms():
+    def inflected(i: int) -> str:
+        return " ".join(f"grolnix{prose(5000 + 9 * i + k, 1)}" for k in range(4 if i % 3 == 0 else 1))
+
+    found = [f"{prose(3000 + i, 40)} {inflected(i)}" for i in range(400)]
+    weights = toxicity.fit(found[:300], [int(i % 3 == 0) for i in range(300)])
+    assert all((weights[toxicity.slots(found[i])].sum() >= 0) == (i % 3 == 0) for i in range(300, 400))
+
+
 PAGE = """<html><head><title>T</title><script>if (a < b) "</p>"</script></head><body><div class="menu"><a href="/">Home</a></div>
 <div id="content" class="post"><h1>A&amp;B</h1><p>First   para<br>graph %s</p><p>Second &eacute;</div>
 <div class="comments"><div class="comment"><p>Nice post</p></div></div><div class="footer">Contact</div></body></html>"""
