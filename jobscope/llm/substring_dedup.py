@@ -37,6 +37,8 @@ BUCKET = 128
 SEGMENT = 1 << 20
 #: Kinds of runs up to which a bucket's strings are compared in one task.
 LARGE_BUCKET = 10_000
+#: Bytes of text whose strings one task compares at once.
+COMPARED_BYTES = 4_000_000
 
 MULTIPLY, SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 BYTE = np.random.default_rng(7).integers(1, 2**63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -123,30 +125,48 @@ def repeated_strings(pieces: pa.RecordBatch | pa.Table, length: int) -> tuple[np
     return np.concatenate(found), np.concatenate(rows), np.concatenate(places)
 
 
+def whole_buckets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Rows sorted by bucket, in tables of whole buckets that hold about ``size`` bytes."""
+    closed: list[pa.RecordBatch] = []
+    current: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        bucket = batch.column("bucket").to_numpy()
+        last = int(np.searchsorted(bucket, bucket[-1]))
+        if last or (current and current[-1].column("bucket")[-1].as_py() != bucket[0]):
+            closed += [*current, batch.slice(0, last)]
+            current = []
+        current.append(batch.slice(last))
+        if sum(b.nbytes for b in closed) >= size:
+            yield pa.Table.from_batches(closed)
+            closed = []
+    if closed or current:
+        yield pa.Table.from_batches(closed + current)
+
+
 def compare(pieces: DataFrame, length: int) -> DataFrame:
     """Runs of strings that occur in more than one place of the pieces.
 
-    All pieces of a bucket are in one partition.
+    All pieces of a bucket are in one partition, sorted by bucket.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [b for b in batches if b.num_rows]
-        if not held:
-            return
-        table = pa.Table.from_batches(held).combine_chunks()
-        ids, rows, places = repeated_strings(table, length)
-        weight = np.where(table.column("many").to_numpy(), 2, 1)
-        _, which = np.unique(ids, return_inverse=True)
-        shared = np.bincount(which, weight[rows])[which] > 1
-        rows, places = rows[shared], places[shared]
-        if not len(rows):
-            return
-        first = np.flatnonzero(np.append(True, (np.diff(rows) != 0) | (np.diff(places) != 1)))
-        at = pa.array(rows[first])
-        count = np.diff(np.append(first, len(rows))).astype(np.int32)
-        start = table.column("first").to_numpy()[rows[first]] + places[first]
-        out = [table.column("id").take(at), table.column("digest").take(at), pa.array(start), pa.array(count)]
-        yield from pa.Table.from_arrays(out, ["id", "digest", "first", "count"]).to_batches()
+        for table in whole_buckets(batches, COMPARED_BYTES):
+            table = table.combine_chunks()
+            ids, rows, places = repeated_strings(table, length)
+            weight = np.where(table.column("many").to_numpy(), 2, 1)
+            _, which = np.unique(ids, return_inverse=True)
+            shared = np.bincount(which, weight[rows])[which] > 1
+            rows, places = rows[shared], places[shared]
+            if not len(rows):
+                continue
+            first = np.flatnonzero(np.append(True, (np.diff(rows) != 0) | (np.diff(places) != 1)))
+            at = pa.array(rows[first])
+            count = np.diff(np.append(first, len(rows))).astype(np.int32)
+            start = table.column("first").to_numpy()[rows[first]] + places[first]
+            out = [table.column("id").take(at), table.column("digest").take(at), pa.array(start), pa.array(count)]
+            yield from pa.Table.from_arrays(out, ["id", "digest", "first", "count"]).to_batches()
 
     kind = pieces.schema["id"].dataType.simpleString()
     return pieces.mapInArrow(scan, f"id {kind}, digest int, first long, count int")
@@ -217,7 +237,7 @@ def repeated_runs(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     pieces = written(cut_pieces(texts, edges, length), "pieces")
     large = edges.groupBy("bucket").count().filter(F.col("count") > LARGE_BUCKET).select("bucket")
     spread = compare_spread(pieces.join(large, "bucket", "left_semi"), length)
-    near = compare(pieces.join(large, "bucket", "left_anti").repartition("bucket"), length)
+    near = compare(pieces.join(large, "bucket", "left_anti").repartition("bucket").sortWithinPartitions("bucket"), length)
     columns = ["id", "digest", "first", "count"]
     return whole.select(*columns).unionByName(near).unionByName(spread)
 
