@@ -1,6 +1,6 @@
 """Column-level building blocks: each function takes and returns a Column."""
 
-from jobscope.functions.columns import col, numeric_types
+from jobscope.functions.columns import col, row_key
 from jobscope.functions.dates import parse_date, parse_posting_date
 from jobscope.functions.salary import (
     band,
@@ -22,13 +22,13 @@ from jobscope.functions.text import (
 
 __all__ = [
     "col",
-    "numeric_types",
     "parse_date",
     "parse_posting_date",
     "band",
     "is_positive",
     "midpoint",
     "range_width",
+    "row_key",
     "salary_level",
     "threshold_flag",
     "zero_if_missing",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, MapType, StructType, TimestampType
 
 # Spark simple type names that count as numerical in profiling and validation.
 NUMERICAL_TYPE_NAMES = ("int", "bigint", "float", "double")
@@ -15,9 +15,32 @@ def col(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def numeric_types() -> tuple[str, ...]:
-    return NUMERICAL_TYPE_NAMES
-
-
 def is_floating(dtype: DataType) -> bool:
     return isinstance(dtype, (DoubleType, FloatType))
+
+
+def value_text(name: str, dtype: DataType) -> Column:
+    """A column as text that is equal for two values exactly when they are (NaN = NaN, -0.0 = 0.0)."""
+    value = col(name)
+    if is_floating(dtype):
+        value = F.when(value == 0, F.lit(0.0)).otherwise(value)
+    elif isinstance(dtype, TimestampType):
+        value = F.unix_micros(value)
+    return value.cast("string")
+
+
+def row_key(schema: StructType) -> Column:
+    """A key that is equal for two rows exactly when all their columns are (null = null).
+
+    It is the SHA-256 digest of the plain values, each with its length before
+    it so that no two different rows read alike.  Nested values stand beside
+    the digest as they are.
+    """
+    nested = [f for f in schema.fields if isinstance(f.dataType, (ArrayType, MapType, StructType))]
+    parts = []
+    for f in schema.fields:
+        if f not in nested:
+            text = value_text(f.name, f.dataType)
+            parts.append(F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-")))
+    digest = F.unhex(F.sha2(F.concat(F.lit(""), *parts).cast("binary"), 256))
+    return F.struct(digest, *(col(f.name) for f in nested)) if nested else digest

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from jobscope.functions.columns import NUMERICAL_TYPE_NAMES, col, is_floating
+from jobscope.functions.columns import NUMERICAL_TYPE_NAMES, col, is_floating, row_key
 from jobscope.functions.salary import is_positive, zero_if_missing
 
 SALARY_FROM = "salary_range_from"
@@ -107,9 +107,16 @@ def valid_salary(df: DataFrame, low: str = SALARY_FROM, high: str = SALARY_TO):
     return is_positive(col(low), fields[low]) | is_positive(col(high), fields[high])
 
 
-def deduplicate(df: DataFrame) -> DataFrame:
-    """Keep one of each set of rows equal on every column (null = null, NaN = NaN)."""
-    return df.dropDuplicates()
+def deduplicate(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Keep one of each set of rows equal on every column (null = null, NaN = NaN).
+
+    With columns, only those are returned, and the shuffle carries them and a
+    key of the whole row instead of every column.
+    """
+    if columns is None:
+        return df.dropDuplicates()
+    kept = [col(c) for c in df.columns if c in set(columns)]
+    return df.select(*kept, row_key(df.schema).alias("__row")).dropDuplicates().drop("__row")
 
 
 def fill_numeric(df: DataFrame, cols: Sequence[str], value=0) -> DataFrame:
@@ -163,6 +170,7 @@ def clean(
     fill_text: str = FILL_TEXT,
     dedupe: bool | Callable[[DataFrame], DataFrame] = True,
     missing_bound: str = "zero",
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Deduplicate, fill salary bounds, keep valid salaries, fill and trim text.
 
@@ -175,18 +183,21 @@ def clean(
     missing_bound="zero" (the default) fills a missing or NaN bound with 0;
     missing_bound="other" copies the other bound when it is known, so a
     posting with only an upper bound keeps a midpoint at that bound.
+
+    columns names what a report needs beside the salary bounds; rows are then
+    still told apart by every column, but only these are shuffled and returned.
     """
     if missing_bound not in ("zero", "other"):
         raise ValueError("missing_bound must be 'zero' or 'other'")
     require_salary_columns(df, low, high)
-    fields = df.schema.fields
-    types = {f.name: f.dataType for f in fields}
+    types = {f.name: f.dataType for f in df.schema.fields}
     prefilter = (col(low) > 0) | (col(high) > 0)
     kept = df.where(prefilter & valid_salary(df, low, high))
     if callable(dedupe):
         kept = dedupe(kept)
     elif dedupe:
-        kept = deduplicate(kept)
+        kept = deduplicate(kept, None if columns is None else [low, high, *columns])
+
     def bound(name: str, other: str):
         if missing_bound == "other":
             gap = _missing(col(name), types[name])
@@ -203,7 +214,7 @@ def clean(
                 if isinstance(f.dataType, StringType)
                 else col(f.name)
             ).alias(f.name)
-            for f in fields
+            for f in kept.schema.fields
         ]
     )
     return projected.where(
@@ -221,13 +232,13 @@ def _missing(c, dtype):
 def cleaning_audit(df: DataFrame, low: str = SALARY_FROM, high: str = SALARY_TO) -> DataFrame:
     """Rows in, duplicates removed, distinct rows failing the salary rule, rows kept.
 
-    One shuffle: rows are grouped on every column (combining copies on the map
-    side), then the multiplicities are summed.
+    One shuffle: rows are grouped on a key of the whole row (combining copies
+    on the map side), then the multiplicities are summed.
     """
     require_salary_columns(df, low, high)
     valid = valid_salary(df, low, high)
-    groups = df.groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__copies"))
-    groups = groups.select(F.col("__copies"), valid.alias("__valid"))
+    keyed = df.select(row_key(df.schema).alias("__row"), valid.alias("__valid"))
+    groups = keyed.groupBy("__row", "__valid").agg(F.count(F.lit(1)).alias("__copies"))
     return groups.agg(
         F.coalesce(F.sum("__copies"), F.lit(0)).cast("bigint").alias("input_rows"),
         F.coalesce(F.sum(F.col("__copies") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from jobscope.functions.columns import NUMERICAL_TYPE_NAMES, col
+from jobscope.functions.columns import NUMERICAL_TYPE_NAMES, col, row_key
 from jobscope.functions.dates import parse_posting_date
 from jobscope.functions.salary import is_positive
 
@@ -134,7 +134,7 @@ def null_profile(df: DataFrame) -> DataFrame:
 
 def duplicate_count(df: DataFrame) -> DataFrame:
     """All rows minus distinct rows (null = null, NaN = NaN); 0 for an empty table."""
-    groups = df.groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__copies"))
+    groups = df.groupBy(row_key(df.schema).alias("__row")).agg(F.count(F.lit(1)).alias("__copies"))
     return groups.agg(F.coalesce(F.sum(F.col("__copies") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
 
 
@@ -175,14 +175,15 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
     One aggregate computes every statistic: null counts directly, and
     distinct counts with Spark's single-pass expansion for several distinct
-    aggregates.  Null counts as one value and NaN as one value.
+    aggregates; texts take part as digests, so long ones are not shuffled.
+    Null counts as one value and NaN as one value.
     """
     types = [t for _, t in df.dtypes]
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, c in enumerate(df.columns):
         aggs += [
             F.count_if(col(c).isNull()).alias(f"__n{i}"),
-            F.count_distinct(col(c)).alias(f"__d{i}"),
+            F.count_distinct(F.unhex(F.sha2(col(c).cast("binary"), 256)) if types[i] == "string" else col(c)).alias(f"__d{i}"),
         ]
     stats = df.agg(*aggs)
     structs = [
@@ -207,8 +208,8 @@ def quality_metrics(
 ) -> DataFrame:
     """Violations and their percentage of all rows for each data-quality rule.
 
-    Rows are grouped on every column first (copies combined on the map
-    side); every rule is then a sum weighted by the copies, so duplicates and
+    Rows are grouped on a key of the whole row and their flags first (copies
+    combined on the map side); every rule is then a sum weighted by the copies, so duplicates and
     the row rules come from one shuffle.
     """
     fields = {f.name: f.dataType for f in df.schema.fields}
@@ -225,13 +226,13 @@ def quality_metrics(
         if date_col in fields
         else F.lit(False)
     )
-    groups = df.groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__copies"))
-    flagged = groups.select(
-        "__copies",
+    keyed = df.select(
+        row_key(df.schema).alias("__row"),
         missing.alias("missing_salary"), zero.alias("zero_salary"), invalid.alias("invalid_salary"),
         padded.alias("padded_text"), bad_date.alias("bad_posting_date"),
     )
     rules = ["missing_salary", "zero_salary", "invalid_salary", "padded_text", "bad_posting_date"]
+    flagged = keyed.groupBy("__row", *rules).agg(F.count(F.lit(1)).alias("__copies"))
     stats = flagged.agg(
         F.coalesce(F.sum("__copies"), F.lit(0)).alias("__rows"),
         F.coalesce(F.sum(F.col("__copies") - 1), F.lit(0)).alias("duplicate_rows"),

@@ -135,38 +135,21 @@ def skill_cooccurrence(
 ) -> DataFrame:
     """Every unordered pair of skills matched by the same row: pair_count and mean midpoint.
 
-    Each row is reduced to a bit mask of its skills and grouped on the mask,
-    so the scan shuffles at most one row per distinct mask per task; pairs
-    are expanded from the few aggregated masks afterwards.
+    Each row is reduced to the list of its skills and grouped on that, so the
+    scan shuffles at most one row per distinct list per task; pairs are
+    formed from the aggregated lists afterwards.
     """
-    if len(skills) > 62:
-        raise ValueError("skill_cooccurrence takes at most 62 skills")
     text_col = text_col or find_text_column(df)
     lowered = F.lower(col(text_col))
-    mask = F.lit(0).cast("bigint")
-    for i, s in enumerate(skills):
-        mask = mask + F.when(F.coalesce(skill_match(lowered, s), F.lit(False)), F.lit(1 << i).cast("bigint")).otherwise(0)
-    per_mask = (
-        df.select(mask.alias("__m"), col(MIDPOINT).alias("__v"))
+    matched = F.array_compact(F.array(*[F.when(skill_match(lowered, s), F.lit(s)) for s in sorted(set(skills))]))
+    per_list = (
+        df.select(matched.alias("__m"), col(MIDPOINT).alias("__v"))
         .groupBy("__m")
         .agg(F.count(F.lit(1)).alias("__n"), F.sum("__v").alias("__s"), F.count("__v").alias("__c"))
     )
-    pairs = []
-    for j in range(len(skills)):
-        for i in range(j):
-            a, b = sorted((skills[i], skills[j]))
-            pairs.append(
-                F.struct(
-                    F.lit(a).alias("skill_a"),
-                    F.lit(b).alias("skill_b"),
-                    F.lit((1 << i) | (1 << j)).cast("bigint").alias("bits"),
-                )
-            )
-    found = per_mask.select(
-        "__n", "__s", "__c",
-        F.explode(F.filter(F.array(*pairs), lambda p: (F.col("__m").bitwiseAND(p["bits"])) == p["bits"])).alias("__p"),
-    )
-    return found.groupBy(F.col("__p.skill_a").alias("skill_a"), F.col("__p.skill_b").alias("skill_b")).agg(
+    firsts = per_list.select("*", F.posexplode("__m").alias("__i", "skill_a"))
+    found = firsts.select("*", F.explode(F.slice("__m", F.col("__i") + 2, F.size("__m"))).alias("skill_b"))
+    return found.groupBy("skill_a", "skill_b").agg(
         F.sum("__n").cast("bigint").alias("pair_count"),
         F.try_divide(F.sum("__s"), F.sum("__c")).alias("avg_salary"),
     )

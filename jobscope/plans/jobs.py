@@ -39,8 +39,12 @@ def raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.normalize_names(spark.read.parquet(_path(data_dir, FEED)))
 
 
-def features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline.posting_features(spark.read.parquet(_path(data_dir, POSTINGS)))
+def features(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """posting_features, or what follows from the named columns and the salary bounds alone.
+
+    A report names the columns it reads, so that no others are shuffled.
+    """
+    return pipeline.posting_features(spark.read.parquet(_path(data_dir, POSTINGS)), columns or None)
 
 
 # ---------------------------------------------------------------- cleaning and features
@@ -80,7 +84,7 @@ def validate_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skill_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_skills(
-        features(spark, data_dir), DEFAULT_SKILLS, "job_description",
+        features(spark, data_dir, "job_id", "posting_type", "job_description"), DEFAULT_SKILLS, "job_description",
         keep=["job_id", "posting_type", "job_description"],
     )
 
@@ -143,29 +147,29 @@ def approx_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_quartiles(features(spark, data_dir))
+    return approx.approx_quartiles(features(spark, data_dir, "job_category"))
 
 
 def approx_title_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_distinct_per_group(features(spark, data_dir), "agency", "business_title", rsd=0.01)
+    return approx.approx_distinct_per_group(features(spark, data_dir, "agency", "business_title"), "agency", "business_title", rsd=0.01)
 
 
 # ---------------------------------------------------------------- reports
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.top_categories(features(spark, data_dir))
+    return kpis.top_categories(features(spark, data_dir, "job_category"))
 
 
 def salary_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.salary_distribution(features(spark, data_dir), "job_category")
+    return kpis.salary_distribution(features(spark, data_dir, "job_category"), "job_category")
 
 
 def annualized_salary_by_category(
     spark: SparkSession, data_dir: str, hours_per_year: int = 2080, days_per_year: int = 260
 ) -> DataFrame:
     """salary_by_category with hourly and daily bounds converted to annual pay first."""
-    rows = clean_postings(spark, data_dir)
+    rows = cleaning.clean(raw_postings(spark, data_dir), columns=["job_category", "salary_frequency"])
     frequency = F.lower("salary_frequency")
     times = F.when(frequency == "hourly", hours_per_year).when(frequency == "daily", days_per_year).otherwise(1)
     annual = rows.withColumns({c: F.col(c) * times for c in (kpis.SALARY_FROM, kpis.SALARY_TO)})
@@ -173,129 +177,129 @@ def annualized_salary_by_category(
 
 
 def agency_salary_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.salary_distribution(features(spark, data_dir), "agency")
+    return kpis.salary_distribution(features(spark, data_dir, "agency"), "agency")
 
 
 def career_level_salary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.salary_distribution(features(spark, data_dir), "career_level")
+    return kpis.salary_distribution(features(spark, data_dir, "career_level"), "career_level")
 
 
 def salary_by_qualification(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.salary_by_qualification(features(spark, data_dir))
+    return kpis.salary_by_qualification(features(spark, data_dir, "minimum_qual_requirements"))
 
 
 def qualification_salary_span(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.salary_span(kpis.salary_by_qualification(features(spark, data_dir)))
+    return kpis.salary_span(kpis.salary_by_qualification(features(spark, data_dir, "minimum_qual_requirements")))
 
 
 def top_posting_per_agency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.top_posting_per_group(features(spark, data_dir), "agency")
+    return kpis.top_posting_per_group(features(spark, data_dir, "agency", "business_title", "job_category"), "agency")
 
 
 def top_postings_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.top_postings_per_category(features(spark, data_dir), 3)
+    return kpis.top_postings_per_category(features(spark, data_dir, "agency", "business_title", "job_category"), 3)
 
 
 def top_skills(spark: SparkSession, data_dir: str) -> DataFrame:
-    return skills.top_skills(features(spark, data_dir))
+    return skills.top_skills(features(spark, data_dir, "job_description"))
 
 
 def top_skills_whole_word(spark: SparkSession, data_dir: str) -> DataFrame:
     terms = skills.default_skill_terms(spark)
-    return skills.top_terms(features(spark, data_dir), terms, ["Skill"], "job_description", "Skill").select(
+    return skills.top_terms(features(spark, data_dir, "job_description"), terms, ["Skill"], "job_description", "Skill").select(
         "Skill", "avg_salary", "job_count"
     )
 
 
 def top_skills_from_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     terms = spark.read.parquet(_path(data_dir, VOCABULARY)).select("skill_id", "skill", "family")
-    top = skills.top_terms(features(spark, data_dir), terms, ["skill_id", "skill", "family"], "job_description", "skill")
+    top = skills.top_terms(features(spark, data_dir, "job_description"), terms, ["skill_id", "skill", "family"], "job_description", "skill")
     return top.select("skill_id", "skill", "family", "avg_salary", "job_count")
 
 
 def skill_premium(spark: SparkSession, data_dir: str) -> DataFrame:
-    return skills.skill_premium(features(spark, data_dir))
+    return skills.skill_premium(features(spark, data_dir, "job_description"))
 
 
 def skill_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return skills.skill_by_group(features(spark, data_dir), "job_category")
+    return skills.skill_by_group(features(spark, data_dir, "job_category", "job_description"), "job_category")
 
 
 def skill_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = features(spark, data_dir).where(F.col("posting_year").isNotNull())
+    rows = features(spark, data_dir, "posting_date", "job_description").where(F.col("posting_year").isNotNull())
     return skills.skill_by_group(rows, "posting_year")
 
 
 def skill_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return skills.skill_cooccurrence(features(spark, data_dir))
+    return skills.skill_cooccurrence(features(spark, data_dir, "job_description"))
 
 
 def salary_level_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.level_distribution(features(spark, data_dir))
+    return insights.level_distribution(features(spark, data_dir, "salary_range_from"))
 
 
 def salary_level_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.level_by_group(features(spark, data_dir), "job_category")
+    return insights.level_by_group(features(spark, data_dir, "job_category"), "job_category")
 
 
 def postings_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.postings_per_period(features(spark, data_dir))
+    return insights.postings_per_period(features(spark, data_dir, "posting_date"))
 
 
 def monthly_posting_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.monthly_growth(features(spark, data_dir))
+    return insights.monthly_growth(features(spark, data_dir, "posting_date"))
 
 
 def high_salary_share_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.high_salary_share(features(spark, data_dir), "job_category")
+    return insights.high_salary_share(features(spark, data_dir, "job_category"), "job_category")
 
 
 def salary_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.salary_trend(features(spark, data_dir))
+    return insights.salary_trend(features(spark, data_dir, "posting_date"))
 
 
 def salary_trend_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.salary_trend(features(spark, data_dir), by=["job_category"])
+    return insights.salary_trend(features(spark, data_dir, "posting_date", "job_category"), by=["job_category"])
 
 
 def recent_hiring(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.recent_activity(features(spark, data_dir), "agency")
+    return insights.recent_activity(features(spark, data_dir, "posting_date", "agency"), "agency")
 
 
 def recent_hiring_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.recent_activity(features(spark, data_dir), "job_category")
+    return insights.recent_activity(features(spark, data_dir, "posting_date", "job_category"), "job_category")
 
 
 def degree_premium(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.degree_premium(features(spark, data_dir))
+    return insights.degree_premium(features(spark, data_dir, "minimum_qual_requirements"))
 
 
 def degree_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.degree_correlation(features(spark, data_dir))
+    return insights.degree_correlation(features(spark, data_dir, "minimum_qual_requirements"))
 
 
 def robust_salary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.robust_stats(features(spark, data_dir), "job_category")
+    return insights.robust_stats(features(spark, data_dir, "job_category"), "job_category")
 
 
 def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.category_share(features(spark, data_dir), "job_category")
+    return insights.category_share(features(spark, data_dir, "job_category"), "job_category")
 
 
 def salary_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.pay_by_frequency(features(spark, data_dir))
+    return insights.pay_by_frequency(features(spark, data_dir, "salary_frequency"))
 
 
 def title_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.yearly_demand(features(spark, data_dir), "civil_service_title")
+    return insights.yearly_demand(features(spark, data_dir, "posting_date", "civil_service_title"), "civil_service_title")
 
 
 def posting_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.posting_duration(features(spark, data_dir), "agency")
+    return insights.posting_duration(features(spark, data_dir, "agency", "posting_date", "post_until"), "agency")
 
 
 def kpi_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline.report_table_rows(features(spark, data_dir))
+    return pipeline.report_table_rows(features(spark, data_dir, "job_category", "agency", "business_title", "minimum_qual_requirements", "job_description"))
 
 
 # ---------------------------------------------------------------- batch job, tables and files

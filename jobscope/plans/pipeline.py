@@ -5,10 +5,13 @@ behind the charts and an end-to-end run with a closing summary.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from jobscope.functions.columns import col
 from jobscope.operators.clean import clean, drop_sparse, normalize_names, require_salary_columns
 from jobscope.operators.features import add_features
 from jobscope.operators.kpis import (
@@ -17,14 +20,18 @@ from jobscope.operators.kpis import (
     top_categories,
     top_posting_per_group,
 )
-from jobscope.operators.profile import duplicate_count, shape
+from jobscope.operators.profile import duplicate_count, null_profile, shape
 from jobscope.operators.skills import top_skills
-from jobscope.sources.tables import read_table, write_table
+from jobscope.plans.workspace import run_folder
+from jobscope.sources.tables import publish_files, read_table
+
 
+def posting_features(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Raw postings with normalised names, cleaned, with the derived columns appended.
 
-def posting_features(raw: DataFrame) -> DataFrame:
-    """Raw postings with normalised names, cleaned, with the derived columns appended."""
-    return add_features(clean(normalize_names(raw)))
+    columns narrows the input columns kept, as in clean.
+    """
+    return add_features(clean(normalize_names(raw), columns=columns))
 
 
 def process_postings(
@@ -36,18 +43,17 @@ def process_postings(
 ) -> DataFrame:
     """Run the whole job and return the target table as written.
 
-    The processed frame is persisted once: the sparse-column check and the
-    write both read it, so cleaning (and its full-row shuffle) runs once.
-    Partitions lost with an executor are recomputed from lineage.
+    All columns are written once, to target_path, a new folder.  Nulls are
+    then counted in the files, and the table shows the columns that are not
+    sparse.  An earlier table of that name stays until the files are complete.
     """
     raw = normalize_names(read_table(spark, source_table))
     require_salary_columns(raw)
-    processed = add_features(clean(raw)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(drop_sparse(processed, max_null_pct), target_table, target_path)
-    finally:
-        processed.unpersist()
-    return spark.table(target_table)
+    processed = add_features(clean(raw))
+    path = target_path or run_folder(spark, target_table)
+    processed.write.parquet(path)
+    kept = drop_sparse(spark.read.schema(processed.schema).parquet(path), max_null_pct)
+    return publish_files(spark, path, kept.schema, target_table)
 
 
 def report_tables(processed: DataFrame) -> dict[str, DataFrame]:
@@ -100,6 +106,26 @@ def report_table_rows(processed: DataFrame) -> DataFrame:
     return out
 
 
+def _measures(section: str, df: DataFrame, item: str) -> DataFrame:
+    """A row per row and further column of a small table: section, position, item, measure, value, text."""
+    rows = df.select(F.monotonically_increasing_id().alias("__order"), *[col(c) for c in df.columns])
+    measures = []
+    for f in df.schema.fields:
+        number, text = F.lit(None).cast("double"), F.lit(None).cast("string")
+        if isinstance(f.dataType, NumericType):
+            number = col(f.name).cast("double")
+        else:
+            text = col(f.name).cast("string")
+        if f.name != item:
+            measures.append(F.struct(F.lit(f.name).alias("measure"), number.alias("value"), text.alias("text")))
+    return rows.select(
+        F.lit(section).alias("section"),
+        F.row_number().over(Window.orderBy("__order")).alias("position"),
+        col(item).cast("string").alias("item"),
+        F.inline(F.array(*measures)),
+    )
+
+
 def analysis_run(
     spark: SparkSession,
     source_table: str,
@@ -108,28 +134,20 @@ def analysis_run(
 ) -> DataFrame:
     """Profile, process and save the postings, then compute every report table.
 
-    Returns a closing summary: a row per (section, item) with a number, such
-    as the input and output shape, the duplicates found, and the rows of
-    each report table.
+    Returns all of it in one long table: a row per section (the input's and
+    output's shape, duplicates and null profile, then each report), row and
+    measure.  Numbers are in value and other measures in text.
     """
     raw = normalize_names(read_table(spark, source_table))
     written = process_postings(spark, source_table, target_table, target_path)
     parts = [
-        shape(raw).select(F.lit("input").alias("section"), F.lit("rows").alias("item"), F.col("row_count").cast("double").alias("value")),
-        shape(raw).select(F.lit("input").alias("section"), F.lit("columns").alias("item"), F.col("column_count").cast("double").alias("value")),
-        duplicate_count(raw).select(F.lit("input").alias("section"), F.lit("duplicate_rows").alias("item"), F.col("duplicate_rows").cast("double").alias("value")),
-        shape(written).select(F.lit("output").alias("section"), F.lit("rows").alias("item"), F.col("row_count").cast("double").alias("value")),
-        shape(written).select(F.lit("output").alias("section"), F.lit("columns").alias("item"), F.col("column_count").cast("double").alias("value")),
+        _measures("input", shape(raw, "input"), "stage"),
+        _measures("input_duplicates", duplicate_count(raw).withColumn("stage", F.lit("input")), "stage"),
+        _measures("input_nulls", null_profile(raw), "column_name"),
+        _measures("output", shape(written, "output"), "stage"),
     ]
-    # The written table holds every column the reports read (only sparse,
-    # non-text columns are pruned), so the reports scan it instead of
-    # cleaning the raw table again.
-    for name, table in report_tables(written).items():
-        parts.append(
-            table.agg(F.count(F.lit(1)).cast("double").alias("value")).select(
-                F.lit("report_rows").alias("section"), F.lit(name).alias("item"), "value"
-            )
-        )
+    # The reports scan the written table instead of cleaning the raw one again.
+    parts += [_measures(name, table, table.columns[0]) for name, table in report_tables(written).items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

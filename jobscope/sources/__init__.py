@@ -2,8 +2,7 @@
 
 from jobscope.sources.files import POSTINGS_SCHEMA, FEED_SCHEMA, read_csv, write_csv, write_files
 from jobscope.sources.tables import (
-    from_rows,
-    read_parquet_table,
+    publish_files,
     read_table,
     register_parquet,
     replace_table,
@@ -16,8 +15,7 @@ __all__ = [
     "read_csv",
     "write_csv",
     "write_files",
-    "from_rows",
-    "read_parquet_table",
+    "publish_files",
     "read_table",
     "register_parquet",
     "replace_table",

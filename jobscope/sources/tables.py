@@ -1,9 +1,7 @@
-"""Catalog tables and small lookup tables."""
+"""Catalog tables."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -13,22 +11,12 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def read_parquet_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table; filters and projections reach the scan."""
-    return spark.read.parquet(path)
-
-
 def register_parquet(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Expose Parquet files in the session catalog under a name, and return the table."""
     spark.read.parquet(path).createOrReplaceTempView(name)
     return spark.table(name)
 
 
-def from_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
-    """A small table from in-memory rows with an explicit schema (for lookups)."""
-    return spark.createDataFrame(list(rows), schema)
-
-
 def write_table(df: DataFrame, name: str, path: str | None = None, mode: str = "overwrite") -> None:
     """Write a frame to a catalog table; overwrite replaces its rows and schema.
 
@@ -60,6 +48,21 @@ def replace_table(spark: SparkSession, df: DataFrame, name: str, path: str | Non
     return spark.table(name)
 
 
+def publish_files(spark: SparkSession, path: str, schema: StructType, name: str) -> DataFrame:
+    """Make a table of finished Parquet files, showing the schema's columns, in place of an earlier one.
+
+    The files are complete before this step, so the old table stays until
+    the new one can take its name.
+    """
+    staging = name + "__staging"
+    recover_table(spark, name)
+    spark.sql(f"DROP TABLE IF EXISTS {staging}")
+    spark.catalog.createTable(staging, path=path, source="parquet", schema=schema)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
+    return spark.table(name)
+
+
 def recover_table(spark: SparkSession, name: str) -> None:
     """Promote a finished staging table left by an interrupted replace_table."""
     staging = name + "__staging"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from jobscope.plans import jobs
@@ -51,6 +53,14 @@ def test_salary_rule_reaches_the_scan(spark, data_root):
     assert "PushedFilters: [Or(GreaterThan(salary_range_from,0.0),GreaterThan(salary_range_to,0.0))]" in plan
 
 
+@pytest.mark.parametrize("name", ["salary_by_category", "salary_trend", "duplicate_count", "cleaning_audit", "quality_metrics"])
+def test_long_texts_stay_out_of_the_shuffle(spark, data_root, name):
+    execution = getattr(jobs, name)(spark, f"{data_root}/sf0.001")._jdf.queryExecution()
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", execution.explainString(mode))
+    assert shuffled and "job_description" not in " ".join(shuffled)
+
+
 def test_top_n_limits_before_the_shuffle(spark, data_root):
     df = jobs.top_postings_per_category(spark, f"{data_root}/sf0.001")
     plan = df._jdf.queryExecution().sparkPlan().toString()

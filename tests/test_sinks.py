@@ -56,6 +56,37 @@ def test_process_postings_replaces_the_table(spark, data_root):
     assert "post_until" not in first.columns
 
 
+def test_a_failed_run_leaves_the_old_table(spark, data_root):
+    postings = spark.read.parquet(f"{data_root}/sf0.001/job_postings.parquet")
+    postings.createOrReplaceTempView("good_postings")
+    rows = pipeline.process_postings(spark, "good_postings", "kept_test").count()
+    broken = F.when(F.col("agency").isNotNull(), F.raise_error(F.lit("unreadable")).cast("string"))
+    postings.withColumn("agency", broken).createOrReplaceTempView("broken_postings")
+    with pytest.raises(Exception, match="unreadable"):
+        pipeline.process_postings(spark, "broken_postings", "kept_test")
+    assert spark.table("kept_test").count() == rows > 0
+
+
+def test_analysis_returns_the_profile_and_every_report(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    found = jobs.analysis_run(spark, data_dir).collect()
+    values = {(r.section, r.item, r.measure): r.text if r.value is None else r.value for r in found}
+    raw = spark.read.parquet(f"{data_dir}/job_postings.parquet")
+    assert values["input", "input", "row_count"] == raw.count()
+    assert values["input_duplicates", "input", "duplicate_rows"] == raw.count() - raw.distinct().count()
+    assert values["input_nulls", "post_until", "null_count"] == raw.where(F.col("post_until").isNull()).count()
+    assert values["output", "output", "row_count"] == jobs.posting_features(spark, data_dir).count()
+    for section, job in [
+        ("top_categories", jobs.top_categories), ("salary_by_qualification", jobs.salary_by_qualification),
+        ("top_skills", jobs.top_skills),
+    ]:
+        rows = job(spark, data_dir).collect()
+        assert rows and {r.item for r in found if r.section == section} == {str(r[0]) for r in rows}
+        for row in rows:
+            for name, value in list(row.asDict().items())[1:]:
+                assert values[section, row[0], name] == pytest.approx(value)
+
+
 def test_quarantine_splits_the_feed(spark, data_root):
     feed = normalize_names(spark.read.parquet(f"{data_root}/odd/posting_feed.parquet"))
     accepted, rejected = split_invalid(feed)
