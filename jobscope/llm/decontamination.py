@@ -6,8 +6,9 @@ one window.  Every shard of documents gets a suffix array over word numbers, and
 every benchmark suffix is looked up in it by binary search, which gives all verbatim
 occurrences with their places.
 
-The benchmark reaches the tasks in blocks of bounded size, so it may outgrow memory.
-Documents are never shuffled.
+The benchmark reaches the tasks in blocks.  The driver holds one block at a time, but each
+Python worker keeps them all, so the benchmark must fit in a worker's memory.  Documents are
+never shuffled.
 
 Results for odd rows: a null or empty text has no words and is clean; a null item id
 is written as ``null``; items that share an id count once; an empty benchmark leaves
