@@ -280,3 +280,34 @@ def batch_quality(
         F.sum("__bad").cast("bigint").alias("invalid_salary"),
         F.sum("__late").cast("bigint").alias("late_records"),
     )
+
+
+def batch_alerts(
+    quality: DataFrame,
+    batch_col: str = "batch_no",
+    history: int = 28,
+    min_history: int = 7,
+    deviations: float = 3.0,
+    min_difference: float = 1.0,
+) -> DataFrame:
+    """Per batch and metric of batch_quality: value, usual value of the batches before, and whether it departs.
+
+    The number of records counts as it is, the other metrics as percentages of
+    it.  The usual value is the mean over the last history batches.  A batch
+    raises an alert when at least min_history batches stand behind that mean
+    and the value is off by more than the given number of their sample
+    standard deviations, and by more than min_difference.
+    """
+    rates = [c for c in quality.columns if c not in (batch_col, "records")]
+    metrics = [F.struct(F.lit("records").alias("metric"), F.col("records").cast("double").alias("value"))]
+    metrics += [F.struct(F.lit(c).alias("metric"), (100.0 * col(c) / F.col("records")).alias("value")) for c in rates]
+    values = quality.select(col(batch_col), F.inline(F.array(*metrics)))
+    before = Window.partitionBy("metric").orderBy(col(batch_col)).rowsBetween(-history, -1)
+    off = F.abs(F.col("value") - F.col("usual"))
+    alert = (F.col("__n") >= min_history) & (off > deviations * F.col("__spread")) & (off > min_difference)
+    return values.select(
+        "*",
+        F.avg("value").over(before).alias("usual"),
+        F.stddev_samp("value").over(before).alias("__spread"),
+        F.count("value").over(before).alias("__n"),
+    ).select(col(batch_col), "metric", "value", "usual", F.coalesce(alert, F.lit(False)).alias("is_alert"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobscope.functions.columns import col
@@ -117,3 +117,51 @@ def change_log(
         (F.col("version") == F.col("versions")).alias("is_current"),
         *[col(v) for v in values],
     )
+
+
+def change_report(
+    versions: DataFrame,
+    compared: Sequence[str],
+    key: Sequence[str] = KEY,
+    updated: str = UPDATED,
+    value: str = "salary_midpoint",
+) -> DataFrame:
+    """What the feed changed: postings that it added, or altered in some compared column.
+
+    versions holds snapshot and feed rows with their precedence columns, copies
+    included.  One aggregate finds each posting's latest snapshot version and its
+    latest version of all.  Long texts take part as digests, so they are not shuffled.
+    """
+    types = dict(versions.dtypes)
+
+    def short(name: str) -> Column:
+        text = col(name)
+        if types[name] != "string":
+            return text
+        return F.when(F.octet_length(text) < 32, text.cast("binary")).otherwise(F.unhex(F.sha2(text.cast("binary"), 256)))
+
+    version = F.struct(
+        col(updated).alias("updated"), *VERSION_COLUMNS, col(value).alias("value"),
+        *[short(c).alias(f"c{i}") for i, c in enumerate(compared)],
+    )
+    rows = versions.select(*[col(k) for k in key], version.alias("version"))
+    from_snapshot = F.col(f"version.{SOURCE_RANK}") == SNAPSHOT
+    latest = rows.groupBy(*[col(k) for k in key]).agg(
+        F.max(F.when(from_snapshot, F.col("version"))).alias("old"), F.max("version").alias("new")
+    )
+    added = F.col("old").isNull()
+    differing = [
+        F.when(~F.col(f"old.c{i}").eqNullSafe(F.col(f"new.c{i}")), F.lit(c)) for i, c in enumerate(compared)
+    ]
+    changed = F.when(added, F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*differing)))
+    return (
+        latest.where(F.col(f"new.{SOURCE_RANK}") == FEED)
+        .select(
+            *[col(k) for k in key],
+            F.when(added, "added").otherwise("changed").alias("change"),
+            changed.alias("changed_columns"),
+            F.col("old.value").alias("old_midpoint"),
+            F.col("new.value").alias("new_midpoint"),
+        )
+        .where((F.col("change") == "added") | (F.size("changed_columns") > 0))
+    )

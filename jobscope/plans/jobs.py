@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobscope.operators import approx, clean as cleaning, insights, kpis, profile, skills, versions
+from jobscope.operators import approx, clean as cleaning, estimates, insights, kpis, profile, skills, versions
 from jobscope.operators.features import DEFAULT_SKILLS, add_features
 from jobscope.operators.features import skill_flags as flag_skills
 from jobscope.plans import pipeline
@@ -142,6 +142,11 @@ def quality_metrics_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.batch_quality(raw_feed(spark, data_dir))
 
 
+def feed_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries whose size or quality rates depart from those of the deliveries before them."""
+    return profile.batch_alerts(quality_metrics_per_batch(spark, data_dir))
+
+
 def approx_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_distinct(raw_postings(spark, data_dir), profile.KEY_COLUMNS)
 
@@ -355,6 +360,43 @@ def posting_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.change_log(snapshot.unionByName(updates))
 
 
+def refresh_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each posting that the feed added or altered, the columns that differ, and its pay before and after."""
+    # The latest version is the same with or without copies, so nothing is deduplicated first.
+    snapshot = versions.snapshot_versions(add_features(cleaning.clean(raw_postings(spark, data_dir), dedupe=False)))
+    feed = raw_feed(spark, data_dir).where(F.col("job_id").isNotNull())
+    columns = [c for c in snapshot.columns if c not in versions.VERSION_COLUMNS]
+    updates = versions.feed_versions(add_features(cleaning.clean(feed, dedupe=False)), columns)
+    # Every delivery renews these two.
+    renewed = (versions.UPDATED, "process_date")
+    compared = [c for c in raw_postings(spark, data_dir).columns if c not in (*versions.KEY, *renewed)]
+    return versions.change_report(snapshot.unionByName(updates), compared)
+
+
+def refresh_kpis(
+    spark: SparkSession, data_dir: str, target: str = "latest_postings", quarantine: str = "quarantined_feed",
+    batch_quality: str = "feed_batch_quality", results: str = "current_kpis",
+) -> DataFrame:
+    """The scheduled refresh: quarantine unusable records, merge the others, save and return all KPIs.
+
+    Also saves the quality metrics of each delivery.  Every table replaces the
+    one of the run before, and the same feed gives the same tables again.
+    """
+    feed = raw_feed(spark, data_dir)
+    for table in (raw_postings(spark, data_dir), feed):
+        cleaning.require_salary_columns(table)
+    _, rejected = cleaning.split_invalid(feed)
+    replace_table(spark, rejected, quarantine, run_folder(spark, quarantine))
+    replace_table(spark, profile.batch_quality(feed), batch_quality, run_folder(spark, batch_quality))
+    current = latest_postings_upsert(spark, data_dir, target)
+    return replace_table(spark, pipeline.refreshed_kpi_rows(current), results, run_folder(spark, results))
+
+
+def estimate_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pay of each feed record as stated, and as the postings already held suggest."""
+    return estimates.estimate_pay(raw_feed(spark, data_dir), raw_postings(spark, data_dir))
+
+
 def quarantine_invalid_postings(
     spark: SparkSession, data_dir: str, table: str = "quarantined_feed", accepted_table: str = "accepted_feed"
 ) -> DataFrame:

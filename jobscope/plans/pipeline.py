@@ -6,6 +6,7 @@ behind the charts and an end-to-end run with a closing summary.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql.types import NumericType
 from jobscope.functions.columns import col
 from jobscope.operators.clean import clean, drop_sparse, normalize_names, require_salary_columns
 from jobscope.operators.features import add_features
+from jobscope.operators.insights import recent_activity, salary_trend
 from jobscope.operators.kpis import (
     salary_by_qualification,
     salary_distribution,
@@ -106,6 +108,20 @@ def report_table_rows(processed: DataFrame) -> DataFrame:
     return out
 
 
+def refreshed_kpi_rows(current: DataFrame) -> DataFrame:
+    """All KPIs over the current postings in one long table: kpi, position, label, value, job_count."""
+    reports = [
+        ("top_categories", top_categories(current), "job_category", "number_of_postings", "number_of_postings"),
+        ("salary_by_category", salary_distribution(current, "job_category"), "job_category", "avg_salary", "job_count"),
+        ("salary_by_qualification", salary_by_qualification(current), "minimum_qual_requirements", "avg_salary", "job_count"),
+        ("top_posting_per_agency", top_posting_per_group(current, "agency"), "agency", "salary_range_to", None),
+        ("salary_trend", salary_trend(current).orderBy("posting_year"), "posting_year", "avg_salary", "job_count"),
+        ("recent_hiring", recent_activity(current, "agency"), "agency", "avg_salary", "job_count"),
+        ("top_skills", top_skills(current), "Skill", "avg_salary", "job_count"),
+    ]
+    return reduce(DataFrame.unionByName, [_long_rows(*report) for report in reports]).withColumnRenamed("report", "kpi")
+
+
 def _measures(section: str, df: DataFrame, item: str) -> DataFrame:
     """A row per row and further column of a small table: section, position, item, measure, value, text."""
     rows = df.select(F.monotonically_increasing_id().alias("__order"), *[col(c) for c in df.columns])

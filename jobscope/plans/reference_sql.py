@@ -427,6 +427,22 @@ SELECT batch_no, count(*) AS records, count(*) - count(DISTINCT record_id) AS re
   count(*) FILTER (WHERE posting_updated < arrived_at - INTERVAL 24 HOURS) AS late_records
 FROM posting_feed GROUP BY batch_no"""
 
+FEED_QUALITY_ALERTS_SQL = f"""
+WITH quality AS ({QUALITY_METRICS_PER_BATCH_SQL}),
+metrics AS (
+  SELECT batch_no, 'records' AS metric, CAST(records AS DOUBLE) AS value FROM quality
+  UNION ALL SELECT batch_no, 'repeated_records', 100.0::DOUBLE * repeated_records / records FROM quality
+  UNION ALL SELECT batch_no, 'missing_job_id', 100.0::DOUBLE * missing_job_id / records FROM quality
+  UNION ALL SELECT batch_no, 'missing_salary', 100.0::DOUBLE * missing_salary / records FROM quality
+  UNION ALL SELECT batch_no, 'invalid_salary', 100.0::DOUBLE * invalid_salary / records FROM quality
+  UNION ALL SELECT batch_no, 'late_records', 100.0::DOUBLE * late_records / records FROM quality
+)
+SELECT batch_no, metric, value, avg(value) OVER before AS usual,
+  coalesce(count(*) OVER before >= 7 AND abs(value - avg(value) OVER before) > 3 * stddev_samp(value) OVER before
+           AND abs(value - avg(value) OVER before) > 1, false) AS is_alert
+FROM metrics
+WINDOW before AS (PARTITION BY metric ORDER BY batch_no ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)"""
+
 QUARANTINE_INVALID_POSTINGS_SQL = """
 SELECT *, CASE WHEN job_id IS NULL THEN 'missing_job_id' ELSE 'invalid_salary' END AS reject_reason
 FROM posting_feed
@@ -547,6 +563,26 @@ _POSTING_COLUMN_TYPES = (
     ("posting_updated", "timestamp_ntz"), ("process_date", "timestamp_ntz"),
 )
 
+_COMPARED = [c for c, _ in _POSTING_COLUMN_TYPES if c not in ("job_id", "posting_type", "posting_updated", "process_date")]
+
+REFRESH_CHANGE_REPORT_SQL = _VERSIONS + f""",
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY job_id, posting_type ORDER BY posting_updated DESC, {_PRECEDENCE}) AS place,
+    row_number() OVER (PARTITION BY job_id, posting_type, version_source ORDER BY posting_updated DESC, {_PRECEDENCE}) AS own_place
+  FROM versions
+),
+compared AS (
+  SELECT n.job_id, n.posting_type, CASE WHEN o.job_id IS NULL THEN 'added' ELSE 'changed' END AS change,
+    CASE WHEN o.job_id IS NULL THEN CAST([] AS VARCHAR[]) ELSE list_filter([
+      {", ".join(f"CASE WHEN n.{c} IS DISTINCT FROM o.{c} THEN '{c}' END" for c in _COMPARED)}
+    ], lambda x: x IS NOT NULL) END AS changed_columns,
+    o.salary_midpoint AS old_midpoint, n.salary_midpoint AS new_midpoint
+  FROM (SELECT * FROM placed WHERE place = 1 AND version_source = 1) n
+  LEFT JOIN (SELECT * FROM placed WHERE own_place = 1 AND version_source = 0) o
+    ON o.job_id = n.job_id AND o.posting_type = n.posting_type
+)
+SELECT * FROM compared WHERE change = 'added' OR len(changed_columns) > 0"""
+
 # Spark simple type name of a DuckDB column type, and the class of a Spark type name.
 _SPARK_TYPE = """CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int'
   WHEN 'DOUBLE' THEN 'double' WHEN 'FLOAT' THEN 'float' WHEN 'DATE' THEN 'date' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
@@ -664,4 +700,6 @@ QUERIES = {
     "salary_by_frequency": SALARY_BY_FREQUENCY_SQL,
     "title_demand_trend": TITLE_DEMAND_TREND_SQL,
     "posting_duration": POSTING_DURATION_SQL,
+    "feed_quality_alerts": FEED_QUALITY_ALERTS_SQL,
+    "refresh_change_report": REFRESH_CHANGE_REPORT_SQL,
 }

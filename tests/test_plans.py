@@ -23,7 +23,7 @@ READ_ONLY = [
     "table_shape", "summary_stats", "null_counts", "null_profile", "duplicate_count", "cardinality",
     "value_counts", "quality_metrics", "quality_metrics_per_batch", "approx_cardinality",
     "approx_salary_quantiles", "approx_title_counts", "posting_change_log", "salary_by_frequency",
-    "title_demand_trend", "posting_duration",
+    "title_demand_trend", "posting_duration", "feed_quality_alerts", "refresh_change_report", "estimate_salaries",
 ]
 
 
@@ -53,7 +53,7 @@ def test_salary_rule_reaches_the_scan(spark, data_root):
     assert "PushedFilters: [Or(GreaterThan(salary_range_from,0.0),GreaterThan(salary_range_to,0.0))]" in plan
 
 
-@pytest.mark.parametrize("name", ["salary_by_category", "salary_trend", "duplicate_count", "cleaning_audit", "quality_metrics"])
+@pytest.mark.parametrize("name", ["salary_by_category", "salary_trend", "duplicate_count", "cleaning_audit", "quality_metrics", "estimate_salaries"])
 def test_long_texts_stay_out_of_the_shuffle(spark, data_root, name):
     execution = getattr(jobs, name)(spark, f"{data_root}/sf0.001")._jdf.queryExecution()
     mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
