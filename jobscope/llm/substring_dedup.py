@@ -226,8 +226,8 @@ def repeated_runs(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         .filter("n > 1")
         .select("bucket", "mixed")
     )
-    # Written first, so that a join on them can split a bucket that holds much of the corpus.
-    live = written(found.join(written(buckets, "buckets"), "bucket"), "live-runs")
+    # Written first and spread by place, so that a join on them can split a bucket that holds much of the corpus.
+    live = written(found.join(written(buckets, "buckets"), "bucket").repartition("id", "first"), "live-runs")
     kinds = live.groupBy("bucket", "around", "mixed").agg(
         F.count("*").alias("n"), F.min(F.struct("id", "digest", "first", "count")).alias("one")
     )
