@@ -209,6 +209,41 @@ def test_licences_with_their_places():
     assert licence_scan.licences_in(None, templates) == licence_scan.licences_in(prose(8, 400), templates) == []
 
 
+def test_licences_with_words_added_or_left_out():
+    templates = [licence_scan.Template.of(*t) for t in licence_scan.TEMPLATES]
+    full = dict(reversed(licence_scan.TEMPLATES))["MIT"].split()
+    for own in ([*full[:80], prose(7, 40), *full[80:]], full[:60] + full[105:]):
+        text = f"{prose(8, 200)} {' '.join(own)} {prose(9, 200)}"
+        [(licence, similarity, first, n)] = licence_scan.licences_in(text, templates)
+        assert (licence, first) == ("MIT", 200) and similarity > 0.82
+        assert n == len(decontamination.split_words(" ".join(own)))
+
+
+def test_licences_are_the_best_of_all_passages():
+    draw = random.Random(4)
+    for least in (0.5, 0.8):
+        for _ in range(60):
+            wordings = [("x", "a b a b c a b"), ("y", "b c d a"), ("z", " ".join(draw.choices("abcd", k=9)))]
+            templates = [licence_scan.Template.of(*t) for t in wordings]
+            words = draw.choices("abcde", k=40)
+            pairs = licence_scan.word_pairs([w.encode() for w in words]).tolist()
+            found = []
+            for order, template in enumerate(templates):
+                for first in range(len(pairs)):
+                    for end in range(first + 1, len(pairs) + 1):
+                        both = (Counter(pairs[first:end]) & template.pairs).total()
+                        similarity = 2 * both / (end - first + template.pairs.total())
+                        if similarity >= least:
+                            found.append((-similarity, first - end, first, order))
+            chosen, taken = [], set()
+            for similarity, width, first, order in sorted(found):
+                own = set(range(first, first + 1 - width))
+                if not own & taken:
+                    taken |= own
+                    chosen.append((wordings[order][0], -similarity, first, len(own)))
+            assert licence_scan.licences_in(" ".join(words), templates, least) == sorted(chosen, key=lambda c: c[2])
+
+
 def test_empty_tables(spark, documents):
     empty = documents.filter("false")
     assert substring_dedup.remove_repeats(empty).count() == 0
