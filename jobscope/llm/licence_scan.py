@@ -94,8 +94,9 @@ class Index:
         self.pairs = np.array(sorted({p for t in templates for p in t.pairs}), np.uint64)
         self.gate = np.zeros(1 << GATE_BITS, bool)
         self.gate[gate_of(self.pairs)] = True
-        counts = [[t.pairs[p] for p in self.pairs.tolist()] for t in templates]
-        self.counts = np.array(counts, np.int64).reshape(len(templates), len(self.pairs))
+        self.counts = np.zeros((len(templates), len(self.pairs)), np.int64)
+        for row, template in zip(self.counts, templates, strict=True):
+            row[np.searchsorted(self.pairs, np.array(list(template.pairs), np.uint64))] = list(template.pairs.values())
         self.sizes = self.counts.sum(1)
         self.needed = self.sizes * least / (2 - least) - 1e-6
 

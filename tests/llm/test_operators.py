@@ -244,6 +244,32 @@ def test_licences_are_the_best_of_all_passages():
             assert licence_scan.licences_in(" ".join(words), templates, least) == sorted(chosen, key=lambda c: c[2])
 
 
+def test_similar_licences_are_told_apart():
+    known = licence_scan.Index([licence_scan.Template.of(*t) for t in licence_scan.TEMPLATES])
+    notice = (
+        "This {0} is free software; you can redistribute it and/or modify it under the terms of the {1} as published by the "
+        "Free Software Foundation; either version {2} of the License, or (at your option) any later version. This {0} is "
+        "distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
+        "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {1} for more details. You should have received a copy "
+        "of the {1} along with this {0}; if not, write to the Free Software Foundation, Inc."
+    )
+    for text, licence in (
+        (notice.format("program", "GNU General Public License", "2"), "GPL-2.0"),
+        (notice.format("program", "GNU General Public License", "3"), "GPL-3.0"),
+        (notice.format("library", "GNU Lesser General Public License", "2.1"), "LGPL-2.1"),
+        (notice.format("program", "GNU Affero General Public License", "3"), "AGPL-3.0"),
+        ("Licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+        ("This project is licensed under the BSD 3-Clause License.", "BSD-3-Clause"),
+        ("Released under the GPL, version 2.", "GPL-2.0"),
+        ("Licensed under CC BY-NC-SA 4.0.", "CC-BY-NC-SA-4.0"),
+        ("Released under the Mozilla Public License 2.0.", "MPL-2.0"),
+        ("Released under the ISC License.", "ISC"),
+    ):
+        assert [f[0] for f in known.licences_in(f"{prose(8, 20)} {text} {prose(9, 20)}")] == [licence]
+    for text in ("This work is licensed under the", "Licensed under the terms of the owner", "License-Identifier: none", "under the GNU project"):
+        assert known.licences_in(text) == []
+
+
 def test_empty_tables(spark, documents):
     empty = documents.filter("false")
     assert substring_dedup.remove_repeats(empty).count() == 0
