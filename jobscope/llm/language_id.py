@@ -10,7 +10,8 @@ space.  Ties in frequency are broken by the n-gram's code, ties in distance by t
 language's name, so results do not depend on the order of rows.
 
 Results for odd rows: a null text, or one without a letter, gets ``und`` and score 0.
-Without labelled texts there are no profiles, and every text gets ``und``.
+Without labelled texts there are no profiles, and every text gets ``und``; those with a
+letter are kept then, as nothing speaks against them.
 """
 
 from __future__ import annotations
@@ -137,13 +138,25 @@ def language(text: Column | str, known: dict[str, list[int]], size: int = PROFIL
     return predict(text)
 
 
+def has_letter(text: Column | str) -> Column:
+    @F.pandas_udf("boolean")
+    def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series([len(grams(t)[0]) > 0 for t in batch], dtype=bool)
+
+    return found(text)
+
+
 def keep_identified(
     documents: DataFrame, known: dict[str, list[int]], text_col: str = "text", least_score: float = 0.0
 ) -> DataFrame:
     """The documents whose language can be told, all their columns unchanged.
 
-    Drops texts without a letter, and those whose score is below ``least_score``.
+    Drops texts without a letter, and those whose score is below ``least_score``.  Without
+    profiles there are no scores, and every text with a letter stays.
     """
+    if not known:
+        return documents.filter(has_letter(text_col))
     found = free_name(documents, "found")
     return (
         documents.withColumn(found, language(text_col, known))

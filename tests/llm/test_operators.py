@@ -270,6 +270,14 @@ def test_similar_licences_are_told_apart():
         assert known.licences_in(text) == []
 
 
+def test_texts_without_any_language_label_stay(spark):
+    import corpus_pipeline
+
+    rows = spark.createDataFrame([(1, "some words", None), (2, "12 !", None), (3, None, None), (4, "é", None)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identify_language(spark, rows, "")
+    assert kept.columns == rows.columns and sorted(r["doc_id"] for r in kept.collect()) == [1, 4]
+
+
 def test_empty_tables(spark, documents):
     empty = documents.filter("false")
     assert substring_dedup.remove_repeats(empty).count() == 0
