@@ -109,18 +109,23 @@ def near_pairs(points: DataFrame, distance: int = DISTANCE) -> DataFrame:
     return pairs.union(around.join(hubs, "between").filter("value <> a").select("a", F.col("value").alias("b")))
 
 
-def near_duplicates(
-    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = SHINGLE_WORDS
-) -> DataFrame:
-    """Each document's id, ``fingerprint`` and ``component_id``, the least id it is linked to."""
-    prints = written(documents.select(F.col(id_col), fingerprint(text_col, words).alias("fingerprint")), "fingerprints")
+def linked(prints: DataFrame, name: str) -> DataFrame:
+    """Each fingerprint's ``component``, and the least value of a column among its documents."""
     found = components(near_pairs(prints.select(F.col("fingerprint").alias("value")).distinct()))
-    groups = (
+    return (
         prints.groupBy("fingerprint")
-        .agg(F.min(id_col).alias("least"))
+        .agg(F.min(name).alias("least"))
         .join(found, F.col("fingerprint") == F.col("node"), "left")
         .select("fingerprint", "least", F.coalesce("component", "fingerprint").alias("component"))
     )
+
+
+def near_duplicates(
+    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = SHINGLE_WORDS
+) -> DataFrame:
+    """Each document's id, ``fingerprint`` and ``component_id``, the least id it is linked to."""
+    prints = written(documents.select(F.col(id_col), fingerprint(text_col, words).alias("fingerprint")), "fingerprints")
+    groups = linked(prints, id_col)
     names = groups.groupBy("component").agg(F.min("least").alias("component_id"))
     named = groups.join(names, "component").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select(id_col, "fingerprint", "component_id")
@@ -129,11 +134,14 @@ def near_duplicates(
 def keep_one_of_each(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One document of each component, the one with the least id, all columns unchanged.
 
-    Rows that share an id count as one document.  Documents without an id all stay, as
-    nothing tells them apart.
+    A digest of the text tells apart rows that share an id or have none.  A document without
+    an id stands for its component only if no other has one.
     """
-    found = near_duplicates(documents, id_col, text_col)
-    least = free_name(documents, "least")
-    leaders = found.select(F.col("component_id").alias(least)).distinct()
-    named = documents.join(leaders, F.col(id_col) == F.col(least), "left_semi").dropDuplicates([id_col])
-    return named.unionByName(documents.filter(F.col(id_col).isNull()))
+    found, digest = free_name(documents, "id_"), free_name(documents, "digest_")
+    row = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"))
+    prints = written(documents.select(row.alias("row"), fingerprint(text_col).alias("fingerprint")), "fingerprints")
+    leaders = linked(prints, "row").groupBy("component").agg(F.min("least").alias("row"))
+    leaders = leaders.select(F.col("row.id").alias(found), F.col("row.digest").alias(digest))
+    same = F.col(id_col).eqNullSafe(F.col(found)) & (F.xxhash64(text_col) == F.col(digest))
+    # Rows with the same id and text are copies of one document.
+    return documents.join(leaders, same, "left_semi").dropDuplicates([id_col, text_col])

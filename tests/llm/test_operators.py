@@ -84,6 +84,13 @@ def test_near_duplicates_link_all_close_fingerprints(documents, monkeypatch, pai
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(group))
 
 
+def test_one_document_stays_of_each_group_whatever_the_ids(spark):
+    a, b, c, d = (prose(i, 80) for i in range(20, 24))
+    rows = [(1, a), (1, b), (1, b), (2, a), (None, b), (None, c), (None, c), (None, d), (3, d), (None, None)]
+    kept = simhash_dedup.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, a), (1, b), (None, c), (3, d), (None, None)])
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 99), (7, 7)], "a long, b long")
     found = {r["node"]: r["component"] for r in components(edges).collect()}
