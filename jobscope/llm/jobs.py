@@ -1,7 +1,7 @@
 """The corpus operators applied to a folder of tables.
 
 Every function takes the session and a folder that holds ``documents.parquet`` and, where
-named, ``benchmark.parquet``, ``labels.parquet`` or ``pages.parquet``.
+named, ``benchmark.parquet``, ``labels.parquet``, ``pages.parquet`` or ``embeddings.parquet``.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobscope.llm import (
-    bpe, decontamination, html_extraction, language_id, licence_scan, line_dedup, quality_rules, simhash_dedup,
-    substring_dedup, toxicity,
+    bpe, compression_quality, decontamination, html_extraction, language_id, licence_scan, line_dedup, quality_rules,
+    ranked_search, simhash_dedup, substring_dedup, toxicity, whitening,
 )
 from jobscope.llm.labelled_pages import labelled_pages
 
@@ -128,3 +128,27 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences named or quoted in each document."""
     return read(spark, data_dir, "documents").select("doc_id", licence_scan.licences("text").alias("licences"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's first principal components, scaled to unit variance."""
+    return whitening.whiten(read(spark, data_dir, "embeddings")).select(
+        F.col("id").alias("vec_id"), "component", "n", F.col("deviation").try_cast("long").alias("deviation"), "whitened",
+        "explained", "identity_error",
+    )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that share most with each benchmark item, by the weight of common terms."""
+    return ranked_search.search(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")).select(
+        F.col("item").alias("item_id"), "rank", F.col("doc").alias("doc_id"), "score"
+    )
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learnt from the labels of two thirds of the ids."""
+    documents = read(spark, data_dir, "documents")
+    held_out = fold("doc_id", 3) == 1
+    model = compression_quality.train(documents, read(spark, data_dir, "labels").filter(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), compression_quality.quality("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
