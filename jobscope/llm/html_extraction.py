@@ -2,8 +2,8 @@
 
 Every element and every text of a page is a node that either belongs to the main content
 or not.  Potentials join each node to its parent and to its own traits: its tag, the
-words in its class, id and role, its length, and how much of it is link text.  Messages
-pass once from the leaves to the root and once back (sum-product), which gives each
+words in its class, id and role, its length, how much of it is link text, and whether it
+stands beside the page's article.  Messages pass once from the leaves to the root and once back (sum-product), which gives each
 text's exact probability of being content.
 
 The potentials are counted from labelled pages, where the attribute ``data-content``
@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -59,6 +59,8 @@ class Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.nodes = [Node("#root", 0)]
         self.open = [0]
+        #: For each tag, how deep its open elements lie, the innermost last.
+        self.depths: dict[str, list[int]] = defaultdict(list)
         self.feed(html)
         self.close()
 
@@ -76,19 +78,21 @@ class Tree(HTMLParser):
         label = values.get("data-content") or self.nodes[self.open[-1]].label
         at = self.add(Node(tag, self.open[-1], names=names, label=label))
         if tag not in VOID:
+            self.depths[tag].append(len(self.open))
             self.open.append(at)
 
     def handle_endtag(self, tag: str) -> None:
         self.shut(tag, frozenset())
 
     def shut(self, tag: str, stops: frozenset[str]) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            name = self.nodes[self.open[depth]].tag
-            if name == tag:
-                del self.open[depth:]
-                return
-            if name in stops:
-                return
+        """Closes the innermost open element of the tag and all inside it, unless a stop lies between."""
+        if not self.depths[tag]:
+            return
+        depth = self.depths[tag][-1]
+        if any(self.depths[s] and self.depths[s][-1] > depth for s in stops):
+            return
+        while len(self.open) > depth:
+            self.depths[self.nodes[self.open.pop()].tag].pop()
 
     def handle_data(self, data: str) -> None:
         self.add(Node("#text", self.open[-1], text=data, label=self.nodes[self.open[-1]].label))
@@ -97,6 +101,11 @@ class Tree(HTMLParser):
 def traits(nodes: list[Node]) -> list[list[str]]:
     """What the model sees of each node, as words."""
     chars, linked = [0] * len(nodes), [0] * len(nodes)
+    tags = {n.tag for n in nodes}
+    frame = next((t for t in ("article", "main") if t in tags), None)
+    beside = [frame is not None] * len(nodes)
+    for i, node in enumerate(nodes[1:], 1):
+        beside[i] = beside[node.parent] and node.tag != frame
     found: list[list[str]] = [[] for _ in nodes]
     for i in range(len(nodes) - 1, 0, -1):
         node = nodes[i]
@@ -108,6 +117,8 @@ def traits(nodes: list[Node]) -> list[list[str]]:
             chars[node.parent] += chars[i]
             linked[node.parent] += linked[i]
         found[i] = [f"tag {node.tag}", *(f"name {n}" for n in node.names)]
+        if beside[i]:
+            found[i].append("beside")
         if node.tag in BLOCKS:
             found[i].append(f"chars {min(5, int(math.log(1 + chars[i], 5)))}")
             found[i].append(f"links {math.ceil(3 * linked[i] / chars[i]) if chars[i] else 0}")

@@ -1,7 +1,8 @@
 """Labelled pages for training the main-text model.
 
 All pages are made up for this purpose.  Each layout stands for a common kind of page;
-``{p}`` is a paragraph, ``{s}`` a short phrase and ``{l}`` a list of links.
+``{p}`` is a paragraph, ``{s}`` a short phrase, ``{l}`` a list of links, ``{c}`` a name for
+reader comments and ``{n}`` a name that says nothing.
 ``data-content`` marks what is main text.
 """
 
@@ -42,11 +43,27 @@ LAYOUTS = (
     HEAD + '<header><h2>{s}</h2><nav>{l}</nav></header><section class="post body text" data-content="yes"><h1>{s}</h1><p>{p}</p><pre>{s}</pre>'
     '<p>{p}</p><ol><li>{p}</li><li>{s}</li></ol></section><div class="comments replies discussion"><ul><li><p>{p}</p></li><li><p>{s}</p></li></ul>'
     '<form><textarea>{s}</textarea></form></div><aside><p>{p}</p></aside><footer><div>{s}</div></footer></body></html>',
+    # Reader comments under names of all kinds, after the main text and inside it.
+    HEAD + '<nav>{l}</nav><article data-content="yes"><h1>{s}</h1><p>{p}</p><p>{p}</p></article><section class="{c}"><h2>{s}</h2>'
+    '<div class="{c}"><p>{p}</p></div><div class="{n}"><p>{s}</p></div></section><footer>{s}</footer></body></html>',
+    HEAD + '<header>{s}</header><main><article data-content="yes"><h1>{s}</h1><p>{p}</p><p>{s}</p></article><div id="{c}"><ol>'
+    '<li><p>{p}</p></li><li class="{n}"><span>{s}</span><p>{s}</p></li></ol></div></main></body></html>',
+    HEAD + '<article data-content="yes"><h1>{s}</h1><p>{p}</p><p>{p}</p><section class="{c} {n}" data-content="no"><h3>{s}</h3>'
+    '<article><p>{p}</p></article><article><p>{s}</p></article></section></article><footer>{s}</footer></body></html>',
+    HEAD + '<article data-content="yes"><h1>{s}</h1><p>{p}</p><p>{p}</p></article><section class="{n}"><h2>{s}</h2>'
+    '<div class="{n}"><p>{p}</p></div><div class="{n}"><p>{p}</p></div></section><footer>{s}</footer></body></html>',
     # A page without main text.
     HEAD + '<nav><ul>{l}</ul></nav><div class="menu"><ul>{l}</ul></div><footer>{s}</footer></body></html>',
 )
 
 
+#: Names that pages give to what readers wrote.
+COMMENT_NAMES = (
+    "comments comment responses response replies reply discussion feedback reactions thread reviews disqus respond talkback "
+    "guestbook conversation opinions"
+).split()
+
+
 def labelled_pages(copies: int = 20) -> list[str]:
     """The layouts filled with words of random lengths, the same ones each time."""
     draw = random.Random(0)
@@ -58,6 +75,10 @@ def labelled_pages(copies: int = 20) -> list[str]:
         kind = match[1]
         if kind == "l":
             return "".join(f'<li><a href="/">{words(1, 2)}</a></li>' for _ in range(draw.randint(3, 7)))
+        if kind == "c":
+            return draw.choice(COMMENT_NAMES)
+        if kind == "n":
+            return "x" + "".join(draw.choices("bcdfghjk", k=6))
         return words(15, 90) if kind == "p" else words(1, 12)
 
-    return [re.sub(r"\{([psl])\}", fill, layout) for layout in LAYOUTS for _ in range(copies)]
+    return [re.sub(r"\{([pslcn])\}", fill, layout) for layout in LAYOUTS for _ in range(copies)]

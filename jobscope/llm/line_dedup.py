@@ -5,9 +5,10 @@ key of at least ``LEAST_CHARS`` code points found in at least ``LEAST_DOCUMENTS`
 documents stays only in the document with the greatest id; every other document loses
 all lines with that key.
 
-Only hashes are shuffled.  They are range-partitioned by hash, document and position, so
-that one very common line spreads over many tasks, and sorted; each run of a hash then
-folds into one row per task.  What returns to a document is a bitmap of its lines.
+Common lines are found by hashes alone.  These are range-partitioned by hash, document and
+position, so that one very common line spreads over many tasks, and sorted; each run of a
+hash then folds into one row per task.  What returns to a document is a bitmap of its
+lines.  The texts themselves are shuffled once, to meet their bitmaps.
 
 Results for odd rows: a null or empty text is one empty line; rows that share an id count
 as one document when documents are counted, and each loses its own lines; a null id is a
@@ -40,10 +41,10 @@ def shared_lines(
     ``digest`` tells apart rows that share an id.  Bit ``i`` of part ``p`` is line ``64 p + i``.
     """
     key = F.translate(F.trim(F.col("line"), F.lit(SPACES)), UPPER, LOWER)
+    # The digest reads the whole text, so it is taken before the split: once per text, not per line.
     lines = (
-        documents.select(
-            F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"), F.posexplode(lines_of(F.col(text_col))).alias("pos", "line")
-        )
+        documents.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"), F.col(text_col).alias("text"))
+        .select("id", "digest", F.posexplode(lines_of(F.col("text"))).alias("pos", "line"))
         .withColumn("line", key)
         .filter(F.length("line") >= least_chars)
         .select("id", "digest", "pos", F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("g"))

@@ -4,6 +4,9 @@
 and lines.  It is compiled into a single boolean expression, so the rules run inside the
 scan of the documents, without shuffles and without user functions.
 
+Stop words are known for a few languages.  A text with letters that none of them has is in
+another language; its share of stop words is null, and a null measure breaks no rule.
+
 Results for odd rows: a null or empty text has no words, so all counts are zero and it
 is not kept.
 """
@@ -26,6 +29,9 @@ STOP_WORDS = (
     "au aux avec dans de du elle en est et la le les par pour que qui sur un une "
     "con del el esto las lo los no para por se su una y"
 ).split()
+#: Letters of these languages, and the share of other letters from which a text is in none of them.
+LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâäæçèéêëíîïñóôöùúûüÿœ"
+OTHER_LETTERS = 0.01
 REPEAT_WORDS = 5
 
 #: Measure, least and greatest value of a text worth keeping; None leaves a side open.
@@ -89,15 +95,23 @@ def repeated_words(words: Column, size: int = REPEAT_WORDS) -> Column:
     return F.when(F.size(words) > size, bound(words, counted)).otherwise(F.lit(0).cast("long"))
 
 
-def measure(documents: DataFrame, text_col: str = "text") -> DataFrame:
-    """The documents with a struct column ``measures``: the counts and the ratios of RULES."""
-    text, words, lines, counts = (free_name(documents, n) for n in ("text_", "words_", "lines_", "counts_"))
+def measure(documents: DataFrame, text_col: str = "text", measures: str = "measures") -> DataFrame:
+    """The documents with one more struct column, ``measures``: the counts and the ratios of RULES.
+
+    Raises ValueError if the documents have a column of that name already.
+    """
+    if measures.lower() in {c.lower() for c in documents.columns}:
+        raise ValueError(f"the documents have a column {measures!r}; name another one for the measures")
+    text, words, lines, letters, counts = (
+        free_name(documents, n) for n in ("text_", "words_", "lines_", "letters_", "counts_")
+    )
     value = F.col(text)
     spaced = F.trim(F.translate(value, SPACES, " " * len(SPACES)))
     measured = documents.withColumn(text, F.coalesce(F.col(text_col), F.lit(""))).withColumns(
         {
             words: F.array_remove(F.split(spaced, " +"), ""),
             lines: F.filter(F.split(value, "\n"), lambda x: F.length(F.translate(x, SPACES, "")) > 0),
+            letters: F.regexp_replace(value, r"[^\p{L}]+", ""),
         }
     )
     n_words = F.size(words).cast("long")
@@ -113,25 +127,28 @@ def measure(documents: DataFrame, text_col: str = "text") -> DataFrame:
             F.size(lines).alias("n_lines"),
             stops.alias("n_stops"),
             F.length(F.regexp_replace(value, r"[^\p{Lu}]+", "")).alias("n_upper"),
-            F.length(F.regexp_replace(value, r"[^\p{L}]+", "")).alias("n_letters"),
+            F.length(letters).alias("n_letters"),
+            F.length(F.translate(letters, LETTERS + LETTERS.replace("ß", "").upper(), "")).alias("n_other_letters"),
         ),
     )
     of = lambda name: F.col(f"{counts}.{name}")
     ratios = {
         "mean_word_chars": ratio(of("word_chars"), of("n_words")),
         "symbols_per_word": ratio(of("n_symbols"), of("n_words")),
-        "stop_word_share": ratio(of("n_stops"), of("n_words")),
+        "stop_word_share": F.when(
+            of("n_other_letters") <= OTHER_LETTERS * of("n_letters"), ratio(of("n_stops"), of("n_words"))
+        ),
         "upper_share": ratio(of("n_upper"), of("n_letters")),
         "letter_share": ratio(of("n_letters"), of("word_chars")),
         "duplicate_line_share": ratio(of("n_dup_lines"), of("n_lines")),
     }
     return measured.withColumn(
-        "measures",
+        measures,
         F.struct(
             *(of(n).alias(n) for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
             *(v.alias(k) for k, v in ratios.items()),
         ),
-    ).drop(text, words, lines, counts)
+    ).drop(text, words, lines, letters, counts)
 
 
 def too_short_or_repetitive(measures: str = "measures") -> Column:
@@ -141,10 +158,12 @@ def too_short_or_repetitive(measures: str = "measures") -> Column:
 
 
 def passes(rules: tuple[tuple[str, float | None, float | None], ...] = RULES, measures: str = "measures") -> Column:
-    """The table of thresholds as one boolean expression."""
+    """The table of thresholds as one boolean expression; a null measure passes."""
     verdict = F.lit(True)
     for name, least, most in rules:
         value = F.col(f"{measures}.{name}")
-        verdict = verdict & (F.lit(True) if least is None else value >= least)
-        verdict = verdict & (F.lit(True) if most is None else value <= most)
+        if least is not None:
+            verdict = verdict & F.coalesce(value >= least, F.lit(True))
+        if most is not None:
+            verdict = verdict & F.coalesce(value <= most, F.lit(True))
     return verdict

@@ -57,15 +57,14 @@ def sigmoid(x: float) -> float:
     return float(1 / (1 + np.exp(-np.clip(x, -35, 35))))
 
 
-def fit(texts: list[str], toxic: list[int]) -> np.ndarray:
-    """Weights for every slot after some passes over the texts in the given order."""
+def fit(features: list[np.ndarray], toxic: list[int]) -> np.ndarray:
+    """Weights for every slot after some passes over the texts' slots in the given order."""
     z, n = np.zeros(1 << SLOT_BITS), np.zeros(1 << SLOT_BITS)
 
     def weights(at: np.ndarray | slice) -> np.ndarray:
         shrunk = np.sign(z[at]) * np.maximum(np.abs(z[at]) - L1, 0)
         return -shrunk / ((SMOOTHING + np.sqrt(n[at])) / LEARNING_RATE + L2)
 
-    features = [slots(t).astype(np.int32) for t in texts]
     for _ in range(PASSES):
         for at, label in zip(features, toxic, strict=True):
             own = weights(at)
@@ -81,8 +80,8 @@ def train(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The slots and values of the non-zero weights.
 
-    Learns from at most ``rows`` labelled documents, which one task reads in the order
-    of their hashed ids.
+    Learns from at most ``rows`` labelled documents, whose slots one task reads in the
+    order of their hashed ids.
     """
     order = F.xxhash64("id")
     chosen = (
@@ -94,20 +93,22 @@ def train(
     )
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, toxic = [], []
+        features, toxic = [], []
         for batch in batches:
-            texts += batch.column("text").to_pylist()
+            features += [np.array(own.values, np.int32) for own in batch.column("slots")]
             toxic += batch.column("label").to_pylist()
-        weights = fit(texts, toxic)
+        weights = fit(features, toxic)
         at = np.flatnonzero(weights)
         yield pa.RecordBatch.from_pydict({"slot": at, "weight": weights[at]})
 
+    hashed = F.pandas_udf(lambda batch: batch.map(slots), "array<int>")
     found = (
         documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
         .join(F.broadcast(chosen), "id")
+        .select("id", "label", F.xxhash64("text").alias("digest"), hashed("text").alias("slots"))
         .repartition(1)
-        .sortWithinPartitions(order, "id", "text")
-        .select("text", "label")
+        .sortWithinPartitions(order, "id", "digest")
+        .select("slots", "label")
         .mapInArrow(learn, "slot long, weight double")
         .toPandas()
     )
