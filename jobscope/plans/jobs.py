@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobscope.operators import approx, clean as cleaning, estimates, insights, kpis, profile, skills, versions
+from jobscope.operators import (
+    approx, clean as cleaning, dependencies, estimates, insights, kpis, openings, profile, sketches, skills, versions,
+)
 from jobscope.operators.features import DEFAULT_SKILLS, add_features
 from jobscope.operators.features import skill_flags as flag_skills
 from jobscope.plans import pipeline
@@ -142,6 +144,15 @@ def quality_metrics_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.batch_quality(raw_feed(spark, data_dir))
 
 
+def feed_distinct_to_date(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Distinct values of the key columns in each delivery and in all up to it, from stored sketches.
+
+    With the store of an earlier run, only deliveries that it lacks are read.
+    """
+    held = sketches.add_new_deliveries(raw_feed(spark, data_dir), profile.KEY_COLUMNS, store or run_folder(spark, "feed-sketches"))
+    return sketches.distinct_to_date(held)
+
+
 def feed_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries whose size or quality rates depart from those of the deliveries before them."""
     return profile.batch_alerts(quality_metrics_per_batch(spark, data_dir))
@@ -303,6 +314,13 @@ def posting_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.posting_duration(features(spark, data_dir, "agency", "posting_date", "post_until"), "agency")
 
 
+def open_postings_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings and jobs open on each day at each agency."""
+    read = ["job_id", "agency", "posting_date", "post_until", "process_date"]
+    rows = cleaning.clean(raw_postings(spark, data_dir), columns=read)
+    return openings.open_per_day(rows.withColumn("posting_date", parse_mixed_date(F.col("posting_date"))))
+
+
 def kpi_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.report_table_rows(features(spark, data_dir, "job_category", "agency", "business_title", "minimum_qual_requirements", "job_description"))
 
@@ -324,6 +342,11 @@ def drop_redundant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.drop_redundant(process_postings(spark, data_dir))
 
 
+def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of the processed postings determine which others, and how many rows break the rule."""
+    return dependencies.column_dependencies(process_postings(spark, data_dir))
+
+
 def export_postings_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the processed postings as year-partitioned Parquet and as CSV; return the Parquet copy."""
     processed = process_postings(spark, data_dir)

@@ -549,6 +549,52 @@ SELECT agency, count(*) AS job_count, avg(days) AS avg_days, CAST(min(days) AS I
        CAST(max(days) AS INTEGER) AS max_days
 FROM spans WHERE days IS NOT NULL GROUP BY agency ORDER BY avg_days DESC, agency"""
 
+_MIXED_DATE = f"""coalesce(
+      CASE WHEN regexp_full_match(posting_date, '{_ISO_DATE}') THEN CAST(try_strptime(substr(posting_date, 1, 10), '%Y-%m-%d') AS DATE) END,
+      CASE WHEN regexp_full_match(posting_date, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN CAST(try_strptime(posting_date, '%m/%d/%Y') AS DATE) END,
+      CASE WHEN regexp_full_match(posting_date, '[0-9]{{1,2}}-[A-Za-z]{{3}}-[0-9]{{4}}') THEN CAST(try_strptime(posting_date, '%d-%b-%Y') AS DATE) END)"""
+
+OPEN_POSTINGS_PER_DAY_SQL = POSTING_FEATURES_CTE + f""",
+spans AS (
+  SELECT agency, job_id, {_MIXED_DATE} AS first_day, least(post_until, CAST(process_date AS DATE)) AS last_day FROM cleaned_rows
+),
+days AS (
+  SELECT agency, job_id, CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS day
+  FROM spans WHERE first_day <= last_day
+)
+SELECT day, agency, count(*) AS open_postings, count(DISTINCT job_id) AS open_jobs FROM days GROUP BY day, agency"""
+
+COLUMN_DEPENDENCIES_SQL = POSTING_FEATURES_CTE + """,
+numbered AS (SELECT row_number() OVER () AS id, CAST(COLUMNS(* EXCLUDE (post_until)) AS VARCHAR) FROM features),
+long AS (SELECT id, name, value FROM numbered UNPIVOT INCLUDE NULLS (value FOR name IN (* EXCLUDE (id)))),
+pairs AS (
+  SELECT a.name AS determinant, b.name AS dependent, a.value, count(*) AS n
+  FROM long a JOIN long b USING (id) WHERE a.name <> b.name
+  GROUP BY determinant, dependent, a.value, b.value
+),
+per_value AS (SELECT determinant, dependent, value, sum(n) - max(n) AS exceptions FROM pairs GROUP BY ALL)
+SELECT determinant, dependent, count(*) AS determinant_values, CAST(sum(exceptions) AS BIGINT) AS exceptions
+FROM per_value GROUP BY determinant, dependent"""
+
+POSTING_EXPIRY_NOTICES_SQL = """
+WITH versions AS (
+  SELECT job_id, trim(posting_type, ' ') AS posting_type, posting_updated, process_date AS delivered_at, post_until, trim(agency, ' ') AS agency
+  FROM job_postings
+  UNION ALL
+  SELECT job_id, trim(posting_type, ' '), posting_updated, arrived_at, post_until, trim(agency, ' ') FROM posting_feed
+),
+midnights AS (
+  SELECT DISTINCT job_id, posting_type, post_until AS day, CAST(post_until + 1 AS TIMESTAMP) AS midnight FROM versions
+  WHERE post_until IS NOT NULL AND job_id IS NOT NULL AND post_until + 1 <= (SELECT max(arrived_at) FROM posting_feed)
+),
+in_force AS (
+  SELECT m.job_id, m.posting_type, m.day, v.post_until, v.agency, row_number() OVER (
+    PARTITION BY m.job_id, m.posting_type, m.day
+    ORDER BY v.posting_updated DESC, v.delivered_at DESC, v.post_until DESC NULLS LAST, v.agency) AS place
+  FROM midnights m JOIN versions v ON v.job_id = m.job_id AND v.posting_type = m.posting_type AND v.delivered_at < m.midnight
+)
+SELECT job_id, posting_type, post_until, agency FROM in_force WHERE place = 1 AND post_until = day"""
+
 # Columns of job_postings with their Spark type names, in table order.
 _POSTING_COLUMN_TYPES = (
     ("job_id", "bigint"), ("agency", "string"), ("posting_type", "string"), ("number_of_positions", "bigint"),
@@ -700,6 +746,9 @@ QUERIES = {
     "salary_by_frequency": SALARY_BY_FREQUENCY_SQL,
     "title_demand_trend": TITLE_DEMAND_TREND_SQL,
     "posting_duration": POSTING_DURATION_SQL,
+    "open_postings_per_day": OPEN_POSTINGS_PER_DAY_SQL,
+    "column_dependencies": COLUMN_DEPENDENCIES_SQL,
+    "posting_expiry_notices": POSTING_EXPIRY_NOTICES_SQL,
     "feed_quality_alerts": FEED_QUALITY_ALERTS_SQL,
     "refresh_change_report": REFRESH_CHANGE_REPORT_SQL,
 }

@@ -27,6 +27,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from jobscope.functions.columns import col
 from jobscope.operators.clean import clean, normalize_names
+from jobscope.operators.expiry import delivered_versions, expiry_notices
 from jobscope.operators.features import add_features
 from jobscope.operators.kpis import MIDPOINT, SALARY_FROM, SALARY_TO
 from jobscope.operators.versions import VERSION_COLUMNS, feed_versions, merge
@@ -352,3 +353,36 @@ def merge_feed_into(
     """
     append_feed_versions(spark, source_dir, target_table, versions_path, checkpoint_dir, max_files_per_trigger)
     return compact_versions(spark, target_table, versions_path, table_path)
+
+
+def hold_versions(
+    spark: SparkSession, source_dir: str, held_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Append what expiry notices need of each delivered row to the held folder; returns all it holds."""
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        delivered_versions(normalize_names(batch), "arrived_at").write.mode("append").parquet(held_dir)
+
+    stream = feed_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
+    _run(stream.writeStream.foreachBatch(save).option("checkpointLocation", checkpoint_dir))
+    schema = delivered_versions(spark.createDataFrame([], FEED_SCHEMA), "arrived_at").schema
+    return _read_parquet_or_empty(spark, held_dir, schema)
+
+
+def posting_expiry_notices(
+    spark: SparkSession,
+    snapshot: DataFrame,
+    source_dir: str,
+    held_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Notices of all postings that reached their closing day, up to the latest delivery that has arrived.
+
+    snapshot holds the raw postings known before the first delivery.  Delivered versions
+    stay in the held folder across runs.  A replayed portion appends its rows again, which
+    changes no notice.
+    """
+    held = hold_versions(spark, source_dir, held_dir, checkpoint_dir, max_files_per_trigger)
+    known = delivered_versions(snapshot, "process_date").unionByName(held)
+    return expiry_notices(known, held.agg(F.max("delivered_at")))

@@ -11,12 +11,13 @@ from tests.compare import assert_same
 # tested beside that step instead.
 DELIVERED = {
     "ingest_postings_csv", "incremental_refresh", "feed_deduplicate_stream", "stream_category_counts",
-    "stream_salary_by_category", "arrival_window_counts", "stream_upsert_postings",
+    "stream_salary_by_category", "arrival_window_counts", "stream_upsert_postings", "posting_expiry_notices",
 }
 
 # Reference SQL that names the columns pruned on the standard tables.
 STANDARD_TABLES_ONLY = {
     "drop_sparse_columns", "process_postings", "drop_redundant_columns", "export_postings_files", "table_shape",
+    "column_dependencies",
 }
 
 # The odd tables hold versions that tie, and this job may report either of them.
