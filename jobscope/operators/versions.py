@@ -79,6 +79,35 @@ def merge(target: DataFrame, updates: DataFrame, key: Sequence[str] = KEY, updat
     return latest_versions(target.unionByName(updates), key, updated)
 
 
+def versions_in_force(versions: DataFrame, period: str, key: Sequence[str] = KEY, updated: str = UPDATED) -> DataFrame:
+    """For each key, the version that the merge would hold after each period's deliveries, and until when.
+
+    period names a column that orders the deliveries; it is null for what was held before
+    the first.  The result has a row per key and period with deliveries, with the periods
+    from (included) to (excluded) which it holds as in_force_from and in_force_to.
+    """
+    best = _best_per(versions, [*key, period], [updated, *VERSION_COLUMNS])
+    own = Window.partitionBy(*[col(k) for k in key]).orderBy(col(period).asc_nulls_first())
+    others = [c for c in best.columns if c not in (*key, period, updated, *VERSION_COLUMNS)]
+    order = [updated, *VERSION_COLUMNS, *others]
+    held = best.select(
+        *[col(k) for k in key],
+        col(period).alias("in_force_from"),
+        F.lead(col(period)).over(own).alias("in_force_to"),
+        F.max(F.struct(*[col(c).alias(f"v{i}") for i, c in enumerate(order)])).over(own).alias("__held"),
+    )
+    return held.select(
+        *[col(k) for k in key], *[F.col("__held")[f"v{i}"].alias(c) for i, c in enumerate(order)], "in_force_from", "in_force_to"
+    )
+
+
+def in_force_at(held: DataFrame, period) -> DataFrame:
+    """The rows of versions_in_force that hold after the deliveries of the period."""
+    begun = F.col("in_force_from").isNull() | (F.col("in_force_from") <= F.lit(period))
+    over = F.coalesce(F.col("in_force_to") <= F.lit(period), F.lit(False))
+    return held.where(begun & ~over).drop("in_force_from", "in_force_to")
+
+
 def without_version_columns(df: DataFrame) -> DataFrame:
     return df.drop(*VERSION_COLUMNS)
 

@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobscope.operators import (
-    approx, clean as cleaning, dependencies, estimates, insights, kpis, openings, profile, sketches, skills, versions,
+    approx, clean as cleaning, dependencies, estimates, insights, kpis, openings, profile, repair, reposts,
+    sketches, skills, versions,
 )
 from jobscope.operators.features import DEFAULT_SKILLS, add_features
 from jobscope.operators.features import skill_flags as flag_skills
 from jobscope.plans import pipeline
-from jobscope.plans.workspace import run_folder
+from jobscope.plans.workspace import run_folder, written
 from jobscope.sources.files import POSTINGS_SCHEMA, read_csv, write_csv, write_files
 from jobscope.functions.dates import parse_mixed_date
-from jobscope.sources.tables import register_parquet, replace_table, write_table
+from jobscope.functions.salary import zero_if_missing
+from jobscope.sources.tables import publish_files, register_parquet, replace_table, write_table
 
 POSTINGS = "job_postings"
 FEED = "posting_feed"
@@ -321,6 +323,12 @@ def open_postings_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return openings.open_per_day(rows.withColumn("posting_date", parse_mixed_date(F.col("posting_date"))))
 
 
+def reposted_jobs(spark: SparkSession, data_dir: str, min_share: float = 0.8) -> DataFrame:
+    """Jobs published again under new posting numbers, by the wording of their descriptions."""
+    rows = cleaning.clean(raw_postings(spark, data_dir), columns=["job_id", "agency", "job_description"])
+    return reposts.reposted_jobs(rows, min_share)
+
+
 def kpi_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.report_table_rows(features(spark, data_dir, "job_category", "agency", "business_title", "minimum_qual_requirements", "job_description"))
 
@@ -415,6 +423,69 @@ def refresh_kpis(
     return replace_table(spark, pipeline.refreshed_kpi_rows(current), results, run_folder(spark, results))
 
 
+def kpi_history(spark: SparkSession, data_dir: str, results: str = "kpi_history") -> DataFrame:
+    """All KPIs as the refresh at the end of each month with deliveries would have reported them.
+
+    Every posting's versions are put in order once; each month then reads those in force at
+    its end.  The saved history replaces the one of the run before.
+    """
+    # In table order, by which the skill report picks its text.
+    read = [
+        "job_id", "agency", "posting_type", "business_title", "job_category", cleaning.SALARY_FROM, cleaning.SALARY_TO,
+        "job_description", "minimum_qual_requirements", "posting_date", versions.UPDATED,
+    ]
+    feed, month = raw_feed(spark, data_dir), F.last_day("arrived_at")
+    # The latest version is the same with or without copies, so nothing is deduplicated first.
+    snapshot = versions.snapshot_versions(add_features(cleaning.clean(raw_postings(spark, data_dir).select(*read), dedupe=False)))
+    columns = [c for c in snapshot.columns if c not in versions.VERSION_COLUMNS]
+    delivered = feed.where(F.col("job_id").isNotNull()).select(*read, "arrived_at", "record_id")
+    updates = versions.feed_versions(add_features(cleaning.clean(delivered, dedupe=False)), columns)
+    deliveries = snapshot.unionByName(updates).withColumn("month_end", F.last_day(versions.ARRIVED))
+    held = written(versions.versions_in_force(deliveries, "month_end"), "versions-in-force")
+
+    path = run_folder(spark, results)
+    schema = None
+    for (end,) in feed.select(month.alias("month_end")).where("month_end is not null").distinct().orderBy("month_end").collect():
+        current = versions.without_version_columns(versions.in_force_at(held, end))
+        rows = pipeline.refreshed_kpi_rows(current).select(F.lit(end).alias("month_end"), "*")
+        rows.write.mode("append").parquet(path)
+        schema = rows.schema
+    if schema is None:
+        empty = pipeline.refreshed_kpi_rows(versions.without_version_columns(snapshot)).select(F.lit(None).cast("date").alias("month_end"), "*")
+        return replace_table(spark, empty.limit(0), results, path)
+    return publish_files(spark, path, schema, results)
+
+
+def reprocess_quarantine(
+    spark: SparkSession, data_dir: str, target: str = "latest_postings", quarantine: str = "quarantined_feed"
+) -> DataFrame:
+    """Repair the quarantined feed records, merge those that became usable and tell what became of each.
+
+    The others stay in the quarantine table as they were delivered.  Repeating the run
+    gives the same tables again.
+    """
+    rejected = quarantine_invalid_postings(spark, data_dir, quarantine)
+    latest_postings_upsert(spark, data_dir, target)
+    held = spark.table(target)
+    repaired = written(repair.repair_records(rejected, held), "repaired-records")
+    usable = add_features(cleaning.clean(repaired.where("usable").drop("usable", "reject_reason"), dedupe=False))
+    columns = [c for c in held.columns if c not in versions.VERSION_COLUMNS]
+    merged = versions.merge(held, versions.feed_versions(usable, columns))
+    final = replace_table(spark, merged, target, run_folder(spark, target))
+    remaining = rejected.join(repaired.where(~F.col("usable")).select("record_id"), "record_id", "left_semi").select(*rejected.columns)
+    replace_table(spark, remaining, quarantine, run_folder(spark, quarantine))
+
+    winners = final.select(*versions.KEY, F.col(versions.RECORD).alias("__held"))
+    outcome = (
+        F.when(~F.col("usable"), "quarantined").when(F.col("__held") == F.col("record_id"), "merged").otherwise("outdated")
+    )
+    types = {f.name: f.dataType for f in repaired.schema.fields}
+    bounds = [zero_if_missing(F.col(c), types[c]).alias(c) for c in (cleaning.SALARY_FROM, cleaning.SALARY_TO)]
+    return repaired.join(winners, list(versions.KEY), "left").select(
+        "record_id", "reject_reason", outcome.alias("outcome"), "job_id", "posting_type", *bounds
+    )
+
+
 def estimate_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pay of each feed record as stated, and as the postings already held suggest."""
     return estimates.estimate_pay(raw_feed(spark, data_dir), raw_postings(spark, data_dir))
