@@ -7,19 +7,6 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from jobscope.plans.workspace import run_folder
-
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """The same rows read back from a new shared Parquet folder.
-
-    Cuts the lineage: a lost executor costs a re-read, not a recomputation,
-    and later steps that use the rows several times compute them once.
-    """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def free_name(df: DataFrame, base: str) -> str:
     """A column name that no column of the frame has, whatever the case."""

@@ -76,16 +76,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document consists of benchmark passages, and of which items."""
-    found = decontamination.contamination("text", read(spark, data_dir, "benchmark"))
-    return read(spark, data_dir, "documents").select("doc_id", found.alias("found")).select(
+    documents = read(spark, data_dir, "documents").select("doc_id", "text")
+    longest = F.array_max(F.transform("found.matches", lambda m: F.struct(m["words"], -m["place"])))
+    return decontamination.find_passages(documents, read(spark, data_dir, "benchmark")).select(
         "doc_id",
         "found.n_words",
         "found.n_hit",
         F.size("found.items").cast("long").alias("n_items"),
         F.sha2(F.array_join("found.items", ",").cast("binary"), 256).alias("items_sha256"),
         "found.contaminated",
-        "found.longest_match",
-        "found.longest_match_start",
+        F.coalesce(longest["words"], F.lit(0)).cast("long").alias("longest_match"),
+        (-longest["col2"]).cast("long").alias("longest_match_start"),
     )
 
 

@@ -16,7 +16,7 @@ import pytest
 import tiktoken
 import xxhash
 
-from jobscope.llm import html_extraction, jobs, labelled_pages
+from jobscope.llm import decontamination, html_extraction, jobs, labelled_pages
 
 WORD = re.compile(r"[^ \t-\r]+")
 PLAIN = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -244,3 +244,48 @@ def test_comments_under_unknown_names_are_dropped(page_model):
 
 def test_stray_tags_take_no_time(page_model):
     assert html_extraction.main_text("<i>" * 50_000 + "</b>" * 50_000 + "<hr>" * 50_000, page_model) == ""
+
+
+def longest_plainly(text: list[str], item: list[str]) -> tuple[int, int, int] | None:
+    """Words, place in the text and place in the item of their longest common run, the first of equal ones."""
+    best = None
+    for i in range(len(text)):
+        for j in range(len(item)):
+            n = 0
+            while i + n < len(text) and j + n < len(item) and text[i + n] == item[j + n]:
+                n += 1
+            if n and (best is None or n > best[0]):
+                best = (n, i, j)
+    return best
+
+
+@pytest.mark.parametrize("block_words", [10**6, 40])
+def test_longest_matches_have_their_item_and_place(spark, monkeypatch, block_words):
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", block_words)
+    draw = random.Random(9)
+    items = {str(i): prose(50 + i, 30).split() for i in range(5)} | {"5": ["two", "words"]}
+    documents = []
+    for doc in range(12):
+        parts = prose(80 + doc, 9).split()
+        for own in draw.choices(list(items.values()), k=3):
+            low = draw.randrange(15)
+            parts += own[low : low + draw.randint(8, 30)] + prose(100 + doc, draw.choice([0, 0, 3])).split()
+        documents.append((doc, " ".join(parts), "x", "y", "z"))
+    documents += [(12, None, "x", "y", "z"), documents[0]]
+    frame = spark.createDataFrame(documents, "doc_id long, text string, low_ string, merged_ string, scanned_ string")
+    asked = spark.createDataFrame([(int(i), " ".join(own)) for i, own in items.items()], "item_id long, text string")
+    found = decontamination.find_passages(frame, asked)
+    assert found.columns == [*frame.columns, "found"]
+    rows = found.collect()
+    assert sorted(r["doc_id"] for r in rows) == sorted(d[0] for d in documents)
+    for row in rows:
+        words, hit, expected = (row["text"] or "").split(), set(), []
+        for name, own in items.items():
+            size = min(10, len(own))
+            at = [i for i in range(len(words)) for j in range(len(own) - size + 1) if words[i : i + size] == own[j : j + size]]
+            hit.update(i + k for i in at for k in range(size))
+            if at:
+                n, place, item_place = longest_plainly(words, own)
+                expected.append((name, place, item_place, n))
+        assert [tuple(m) for m in row["found"]["matches"]] == expected
+        assert (row["found"]["n_words"], row["found"]["n_hit"]) == (len(words), len(hit))

@@ -14,7 +14,7 @@ from jobscope.llm import (
     bpe, decontamination, html_extraction, jobs, language_id, licence_scan, line_dedup, quality_rules, simhash_dedup,
     substring_dedup, toxicity,
 )
-from jobscope.llm.components import components
+from jobscope.operators.components import components
 from jobscope.llm.labelled_pages import labelled_pages
 
 SCHEMA = "doc_id long, text string, ids string, found string, h long, n_lines string"
@@ -119,7 +119,7 @@ def test_benchmark_passages_are_found_with_their_places(spark, documents, monkey
         for i in range(max(1, len(own) - 9) if own else 0):
             windows[tuple(own[i : i + 10])].add("null" if name is None else str(name))
     bench = spark.createDataFrame(items, "item_id long, text string")
-    got = by_id(documents.select("doc_id", decontamination.contamination("text", bench).alias("r")))
+    got = by_id(decontamination.find_passages(documents, bench, "r"))
     for i, text in enumerate(texts()):
         own, hit, names = decontamination.split_words(text), set(), set()
         for window, found in windows.items():
