@@ -93,15 +93,13 @@ def labelled_texts(
     documents: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, rows: int
 ) -> DataFrame:
     """Distinct labelled texts with their digest and label, from a bounded number of documents per class."""
-    by_class = Window.partitionBy("good").orderBy(F.xxhash64("id"), "id")
-    chosen = (
+    known = (
         labels.filter(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
         .groupBy(F.col(id_col).alias("id"))
         .agg(F.min(label_col).cast("int").alias("good"))
-        .withColumn("place", F.row_number().over(by_class))
-        .filter(F.col("place") <= rows)
-        .select("id", "good")
     )
+    good, bad = (known.filter(F.col("good") == g).orderBy(F.xxhash64("id"), "id").limit(rows) for g in (1, 0))
+    chosen = good.unionByName(bad)
     texts = documents.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     return (
         texts.join(F.broadcast(chosen), "id")
