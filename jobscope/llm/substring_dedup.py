@@ -37,6 +37,8 @@ BUCKET = 128
 SEGMENT = 1 << 20
 #: Kinds of runs up to which a bucket's strings are compared in one task.
 LARGE_BUCKET = 10_000
+#: A kind of run with more than one in so many of all runs is looked up without a shuffle.
+FREQUENT_SHARE = 1000
 #: Bytes of text whose strings one task compares at once.
 COMPARED_BYTES = 4_000_000
 
@@ -232,7 +234,12 @@ def repeated_runs(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         F.count("*").alias("n"), F.min(F.struct("id", "digest", "first", "count")).alias("one")
     )
     kinds = written(kinds.filter("n > 1 or mixed"), "kinds")
-    whole = live.join(kinds.filter("n > 1").select("bucket", "around"), ["bucket", "around"])
+    repeated, kind = kinds.filter("n > 1"), ["bucket", "around"]
+    # At most FREQUENT_SHARE kinds are this frequent, so they fit in every task; a shuffle would send each to one.
+    is_frequent = F.col("n") > live.count() / FREQUENT_SHARE
+    frequent = F.broadcast(repeated.filter(is_frequent).select(*kind))
+    rare = live.join(frequent, kind, "left_anti").join(repeated.filter(~is_frequent).select(*kind), kind)
+    whole = live.join(frequent, kind).unionByName(rare)
     edges = kinds.filter("mixed").select("bucket", (F.col("n") > 1).alias("many"), "one.*")
     pieces = written(cut_pieces(texts, edges, length), "pieces")
     large = edges.groupBy("bucket").count().filter(F.col("count") > LARGE_BUCKET).select("bucket")

@@ -61,10 +61,10 @@ def test_repeated_passages_go_wherever_they_stand(documents):
         assert [(s["start"], s["end"]) for s in got[i]["spans"]] == [m.span() for m in re.finditer(b"\1+", gone)]
 
 
-@pytest.mark.parametrize("name", ["LARGE_BUCKET", "COMPARED_BYTES"])
-def test_split_work_gives_the_same_runs(documents, monkeypatch, name):
+@pytest.mark.parametrize("name, value", [("LARGE_BUCKET", 0), ("COMPARED_BYTES", 0), ("FREQUENT_SHARE", 10**9), ("FREQUENT_SHARE", 1)])
+def test_split_work_gives_the_same_runs(documents, monkeypatch, name, value):
     plain = by_id(substring_dedup.remove_repeats(documents))
-    monkeypatch.setattr(substring_dedup, name, 0)
+    monkeypatch.setattr(substring_dedup, name, value)
     assert by_id(substring_dedup.remove_repeats(documents)) == plain
 
 
