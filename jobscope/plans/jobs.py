@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobscope.operators import (
-    approx, clean as cleaning, dependencies, estimates, insights, kpis, openings, profile, repair, reposts,
+    approx, clean as cleaning, dependencies, discovery, estimates, insights, kpis, openings, profile, repair, reposts,
     sketches, skills, versions,
 )
 from jobscope.operators.features import DEFAULT_SKILLS, add_features
@@ -235,6 +235,14 @@ def top_skills_from_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return top.select("skill_id", "skill", "family", "avg_salary", "job_count")
 
 
+def discover_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skills that descriptions ask for in the same words as the default ones, with demand and pay."""
+    known = spark.read.parquet(_path(data_dir, VOCABULARY)).where("is_default").select("skill")
+    postings = written(features(spark, data_dir, "job_description").select("job_description", "salary_midpoint"), "described-postings")
+    found = written(discovery.discover_terms(postings, known), "discovered-skills")
+    return skills.top_terms(postings, found, ["skill"], "job_description", "skill").select("skill", "job_count", "avg_salary")
+
+
 def skill_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     return skills.skill_premium(features(spark, data_dir, "job_description"))
 
