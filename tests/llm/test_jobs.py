@@ -6,7 +6,8 @@ All texts, labels and pages are made up here.
 from __future__ import annotations
 
 import hashlib
-import os
+import itertools
+import math
 import random
 import re
 import zlib
@@ -220,8 +221,6 @@ def test_marginals_equal_enumeration(page_model):
     page = '<div class="post"><p>Some text here</p><a>link</a></div><div class="menu">Home</div>'
     nodes = html_extraction.Tree(page).nodes
     own = [sum(page_model.weight.get(t, 0.0) for t in traits) for traits in html_extraction.traits(nodes)]
-    import itertools
-    import math
 
     total, content = 0.0, [0.0] * len(nodes)
     for states in itertools.product((0, 1), repeat=len(nodes) - 1):

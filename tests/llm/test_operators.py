@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import tiktoken
 
@@ -185,12 +187,34 @@ def test_toxic_words_are_learnt(spark):
     assert by_id(documents.select("doc_id", toxicity.toxicity("text", none).alias("s")))[0]["s"] == 0.5
 
 
+def test_weights_follow_the_update_rule_of_each_slot():
+    rows = [([0, 1, 2], 1), ([0, 2, 5], 0), ([0, 1], 1), ([0], 0), ([0, 1, 5], 1)] * 4
+    z, n, rate = Counter(), Counter(), toxicity.LEARNING_RATE
+
+    def weight(slot: int) -> float:
+        if abs(z[slot]) <= toxicity.L1:
+            return 0.0
+        shrunk = z[slot] - math.copysign(toxicity.L1, z[slot])
+        return -shrunk / ((toxicity.SMOOTHING + math.sqrt(n[slot])) / rate + toxicity.L2)
+
+    for _ in range(toxicity.PASSES):
+        for slots, label in rows:
+            own = {s: weight(s) for s in slots}
+            slope = 1 / (1 + math.exp(-sum(own.values()))) - label
+            for s in slots:
+                z[s] += slope - (math.sqrt(n[s] + slope**2) - math.sqrt(n[s])) / rate * own[s]
+                n[s] += slope**2
+    got = toxicity.fit([np.array(slots) for slots, _ in rows], [label for _, label in rows])
+    assert got[[0, 1, 2, 5]].tolist() == pytest.approx([weight(s) for s in (0, 1, 2, 5)])
+    assert np.count_nonzero(got) > 0
+
+
 def test_insults_are_learnt_across_their_forms():
     def inflected(i: int) -> str:
         return " ".join(f"grolnix{prose(5000 + 9 * i + k, 1)}" for k in range(4 if i % 3 == 0 else 1))
 
     found = [f"{prose(3000 + i, 40)} {inflected(i)}" for i in range(400)]
-    weights = toxicity.fit(found[:300], [int(i % 3 == 0) for i in range(300)])
+    weights = toxicity.fit([toxicity.slots(t) for t in found[:300]], [int(i % 3 == 0) for i in range(300)])
     assert all((weights[toxicity.slots(found[i])].sum() >= 0) == (i % 3 == 0) for i in range(300, 400))
 
 
