@@ -29,6 +29,14 @@ def value_text(name: str, dtype: DataType) -> Column:
     return value.cast("string")
 
 
+def value_digest(name: str, dtype: DataType) -> Column:
+    """At most 32 bytes that are equal for two values exactly when they are; null for null."""
+    nested = isinstance(dtype, (ArrayType, MapType, StructType))
+    text = F.when(col(name).isNotNull(), F.to_json(F.struct(col(name)))) if nested else value_text(name, dtype)
+    # A digest is longer than any text that stands for itself.
+    return F.when(F.octet_length(text) < 32, text.cast("binary")).otherwise(F.unhex(F.sha2(text.cast("binary"), 256)))
+
+
 def row_key(schema: StructType) -> Column:
     """A key that is equal for two rows exactly when all their columns are (null = null).
 

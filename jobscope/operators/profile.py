@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from jobscope.functions.columns import NUMERICAL_TYPE_NAMES, col, row_key
+from jobscope.functions.columns import NUMERICAL_TYPE_NAMES, col, row_key, value_digest
 from jobscope.functions.dates import parse_posting_date
 from jobscope.functions.salary import is_positive
 
@@ -173,31 +173,27 @@ def value_counts(df: DataFrame, cols: Sequence[str] = KEY_COLUMNS, k: int = 10)
 def profile_columns(df: DataFrame) -> DataFrame:
     """A row per column: type, class, null count and percent, and exact distinct values.
 
-    One aggregate computes every statistic: null counts directly, and
-    distinct counts with Spark's single-pass expansion for several distinct
-    aggregates; texts take part as digests, so long ones are not shuffled.
-    Null counts as one value and NaN as one value.
+    Values are counted per column first, then the counted values: two
+    aggregates, of which the first combines repeated values before the
+    shuffle.  Long texts take part as digests.  Null counts as one value and
+    NaN as one value.
     """
-    types = [t for _, t in df.dtypes]
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(df.columns):
-        aggs += [
-            F.count_if(col(c).isNull()).alias(f"__n{i}"),
-            F.count_distinct(F.unhex(F.sha2(col(c).cast("binary"), 256)) if types[i] == "string" else col(c)).alias(f"__d{i}"),
-        ]
-    stats = df.agg(*aggs)
-    structs = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.lit(types[i]).alias("data_type"),
-            F.lit(kind_of(types[i])).alias("kind"),
-            F.col(f"__n{i}").cast("bigint").alias("null_count"),
-            F.coalesce(F.try_divide(F.col(f"__n{i}") * 100.0, F.col("__rows")), F.lit(0.0)).alias("null_pct"),
-            (F.col(f"__d{i}") + F.when(F.col(f"__n{i}") > 0, 1).otherwise(0)).cast("bigint").alias("distinct_count"),
-        )
-        for i, c in enumerate(df.columns)
-    ]
-    return _unpivot_structs(stats, structs)
+    known = [(i, c, t, kind_of(t)) for i, (c, t) in enumerate(df.dtypes)]
+    columns = df.sparkSession.createDataFrame(known, "at int, column_name string, data_type string, kind string")
+    values = F.array(
+        *[F.struct(F.lit(i).alias("at"), value_digest(f.name, f.dataType).alias("value")) for i, f in enumerate(df.schema.fields)]
+    )
+    counted = df.select(F.inline(values)).groupBy("at", "value").agg(F.count(F.lit(1)).alias("rows"))
+    stats = counted.groupBy("at").agg(
+        F.sum("rows").alias("all"), F.sum(F.when(F.col("value").isNull(), F.col("rows"))).alias("nulls"),
+        F.count(F.lit(1)).alias("distinct"),
+    )
+    nulls = F.coalesce("nulls", F.lit(0))
+    return columns.join(stats, "at", "left").select(
+        "column_name", "data_type", "kind", nulls.cast("bigint").alias("null_count"),
+        F.coalesce(nulls * 100.0 / F.col("all"), F.lit(0.0)).alias("null_pct"),
+        F.coalesce("distinct", F.lit(0)).cast("bigint").alias("distinct_count"),
+    )
 
 
 def quality_metrics(

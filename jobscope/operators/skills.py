@@ -203,6 +203,19 @@ def term_matches(
     return joined.where(F.regexp_like(F.col("__t"), F.col("__pat"))).drop("__t", "__tok", "__pat")
 
 
+def skill_lists(postings: DataFrame, terms: DataFrame, text_col: str = "job_description", term_col: str = "skill") -> DataFrame:
+    """Per list of terms that some posting names: items, its rows, and sum and number of their midpoints.
+
+    postings must come from a written table: its rows are told apart by their place in the files.
+    """
+    numbered = postings.withColumn("__row", F.monotonically_increasing_id())
+    matches = term_matches(numbered, terms, text_col, term_col, carry=("__row", MIDPOINT))
+    per_row = matches.groupBy("__row", MIDPOINT).agg(F.array_sort(F.collect_set(col(term_col))).alias("items"))
+    return per_row.groupBy("items").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(MIDPOINT).alias("total"), F.count(MIDPOINT).alias("valued")
+    )
+
+
 def top_terms(
     df: DataFrame,
     terms: DataFrame,

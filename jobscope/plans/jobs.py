@@ -8,12 +8,14 @@ folder under the session's checkpoint folder.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobscope.operators import (
-    approx, clean as cleaning, dependencies, discovery, estimates, insights, kpis, openings, profile, repair, reposts,
-    sketches, skills, versions,
+    approx, asof, change_points, clean as cleaning, dependencies, discovery, estimates, insights, itemsets, kpis, openings,
+    profile, repair, reposts, sketches, skills, versions,
 )
 from jobscope.operators.features import DEFAULT_SKILLS, add_features
 from jobscope.operators.features import skill_flags as flag_skills
@@ -188,10 +190,40 @@ def annualized_salary_by_category(
 ) -> DataFrame:
     """salary_by_category with hourly and daily bounds converted to annual pay first."""
     rows = cleaning.clean(raw_postings(spark, data_dir), columns=["job_category", "salary_frequency"])
+    return kpis.salary_distribution(add_features(_annual(rows, hours_per_year, days_per_year)), "job_category")
+
+
+def _annual(rows: DataFrame, hours_per_year: int = 2080, days_per_year: int = 260) -> DataFrame:
+    """The rows with hourly and daily salary bounds converted to annual pay."""
     frequency = F.lower("salary_frequency")
     times = F.when(frequency == "hourly", hours_per_year).when(frequency == "daily", days_per_year).otherwise(1)
-    annual = rows.withColumns({c: F.col(c) * times for c in (kpis.SALARY_FROM, kpis.SALARY_TO)})
-    return kpis.salary_distribution(add_features(annual), "job_category")
+    return rows.withColumns({c: F.col(c) * times for c in (kpis.SALARY_FROM, kpis.SALARY_TO)})
+
+
+def pay_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per job category, the periods between which its annual pay changed level."""
+    rows = cleaning.clean(raw_postings(spark, data_dir), columns=["job_category", "salary_frequency", "posting_date"])
+    month = F.trunc(parse_mixed_date(F.col("posting_date")), "month")
+    paid = add_features(_annual(rows)).withColumn("month", month)
+    periods = change_points.steady_periods(paid, "job_category", "month", "salary_midpoint")
+    return periods.withColumnsRenamed({"rows": "job_count", "mean_value": "avg_salary"})
+
+
+def pay_against_last_posting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed record's annual pay beside what the last posting of its title offered when the record arrived.
+
+    Of several postings of a title on one day, the best paid counts.
+    """
+    held = cleaning.clean(raw_postings(spark, data_dir), columns=["title_code_no", "salary_frequency", "posting_date"])
+    posted = parse_mixed_date(F.col("posting_date")).cast("timestamp_ntz")
+    offers = add_features(_annual(held)).select("title_code_no", posted.alias("last_posted"), F.col("salary_midpoint").alias("last_midpoint"))
+    feed = cleaning.clean(raw_feed(spark, data_dir), columns=["record_id", "title_code_no", "salary_frequency", "arrived_at"])
+    records = add_features(_annual(feed)).select("record_id", "title_code_no", "arrived_at", "salary_midpoint")
+    compared = asof.valid_at(records, "arrived_at", offers, "last_posted", ["title_code_no"], ["last_midpoint"])
+    return compared.select(
+        "record_id", "title_code_no", "arrived_at", "salary_midpoint", F.to_date("last_posted").alias("last_posted"), "last_midpoint",
+        (F.try_divide("salary_midpoint", "last_midpoint") - 1).alias("change"),
+    )
 
 
 def agency_salary_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,6 +275,16 @@ def discover_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     return skills.top_terms(postings, found, ["skill"], "job_description", "skill").select("skill", "job_count", "avg_salary")
 
 
+def frequent_skill_sets(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Sets of vocabulary skills that at least min_share of the postings ask for together, with their pay."""
+    terms = spark.read.parquet(_path(data_dir, VOCABULARY)).select("skill")
+    postings = written(features(spark, data_dir, "job_description").select("job_description", "salary_midpoint"), "described-postings")
+    lists = written(skills.skill_lists(postings, terms), "skill-lists")
+    all_rows = postings.count()
+    found = itemsets.with_lift(itemsets.frequent_sets(lists, max(1, math.ceil(min_share * all_rows))), max(1, all_rows))
+    return found.withColumnsRenamed({"items": "skills", "rows": "job_count", "mean_value": "avg_salary"})
+
+
 def skill_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     return skills.skill_premium(features(spark, data_dir, "job_description"))
 

@@ -564,6 +564,22 @@ days AS (
 )
 SELECT day, agency, count(*) AS open_postings, count(DISTINCT job_id) AS open_jobs FROM days GROUP BY day, agency"""
 
+_ANNUAL_MIDPOINT = (
+    "salary_midpoint * CASE lower(salary_frequency) WHEN 'hourly' THEN 2080 WHEN 'daily' THEN 260 ELSE 1 END"
+)
+
+PAY_AGAINST_LAST_POSTING_SQL = POSTING_FEATURES_CTE + "," + _features_cte("posting_feed", "feed_") + f""",
+offers AS (
+  SELECT title_code_no, {_MIXED_DATE} AS last_posted, max({_ANNUAL_MIDPOINT}) AS last_midpoint
+  FROM features WHERE {_MIXED_DATE} IS NOT NULL GROUP BY ALL
+),
+records AS (
+  SELECT DISTINCT record_id, title_code_no, arrived_at, {_ANNUAL_MIDPOINT} AS salary_midpoint FROM feed_features
+)
+SELECT record_id, r.title_code_no, arrived_at, salary_midpoint, last_posted, last_midpoint,
+  salary_midpoint / last_midpoint - 1 AS change
+FROM records r ASOF LEFT JOIN offers o ON r.title_code_no = o.title_code_no AND r.arrived_at >= o.last_posted"""
+
 COLUMN_DEPENDENCIES_SQL = POSTING_FEATURES_CTE + """,
 numbered AS (SELECT row_number() OVER () AS id, CAST(COLUMNS(* EXCLUDE (post_until)) AS VARCHAR) FROM features),
 long AS (SELECT id, name, value FROM numbered UNPIVOT INCLUDE NULLS (value FOR name IN (* EXCLUDE (id)))),
@@ -747,6 +763,7 @@ QUERIES = {
     "title_demand_trend": TITLE_DEMAND_TREND_SQL,
     "posting_duration": POSTING_DURATION_SQL,
     "open_postings_per_day": OPEN_POSTINGS_PER_DAY_SQL,
+    "pay_against_last_posting": PAY_AGAINST_LAST_POSTING_SQL,
     "column_dependencies": COLUMN_DEPENDENCIES_SQL,
     "posting_expiry_notices": POSTING_EXPIRY_NOTICES_SQL,
     "feed_quality_alerts": FEED_QUALITY_ALERTS_SQL,
