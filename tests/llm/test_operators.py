@@ -165,6 +165,41 @@ def test_shared_lines_stay_in_the_last_document(documents):
         assert tuple(got[i]["counts"]) == (len(lines), len(lines) - len(stay))
 
 
+def test_language_distances_equal_ranks_compared_one_by_one(spark):
+    size = 30
+
+    def ranked(written: list[str]) -> list[str]:
+        counts: Counter[str] = Counter()
+        for text in written:
+            plain = " " + " ".join("".join(c if c.isalpha() else " " for c in text.lower()).split()) + " "
+            counts.update(plain[i : i + n] for n in (1, 2, 3) for i in range(len(plain) - n + 1))
+        del counts[" "]
+        return sorted(counts, key=lambda g: (-counts[g], len(g), g))[:size]
+
+    # Made-up languages that share letters but not their frequencies.
+    draw = random.Random(8)
+    letters = {"aa": "aaabcdé", "bb": "abbbcdß", "cc": "abcccdж"}
+
+    def sentence(of: str, words: int) -> str:
+        return ", ".join("".join(draw.choices(letters[of], k=draw.randint(1, 6))) for _ in range(words))
+
+    labelled = [(lang, sentence(lang, 40)) for lang in letters for _ in range(5)]
+    rows = [(i, sentence(draw.choice(list(letters)), draw.randint(1, 12))) for i in range(60)]
+    known = language_id.profiles(spark.createDataFrame(labelled, "lang string, text string"), "text", "lang", size)
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = by_id(frame.select("doc_id", language_id.language("text", known, size).alias("r")))
+
+    profile = {lang: ranked([t for own, t in labelled if own == lang]) for lang in letters}
+    for doc_id, text in rows:
+        own = ranked([text])
+        distances = {
+            lang: sum(abs(at - ranks.index(g)) if g in ranks else size for at, g in enumerate(own)) for lang, ranks in profile.items()
+        }
+        nearest = min(sorted(distances), key=distances.get)
+        assert got[doc_id]["r"]["lang_pred"] == nearest
+        assert got[doc_id]["r"]["score"] == pytest.approx(1 - distances[nearest] / (size * len(own)))
+
+
 def test_languages_of_unseen_texts(spark):
     learn = [("aa", "bababa baba bab"), ("bb", "xyxy yxyx xyxyxy"), (None, "bab"), ("aa", None), ("bb", "!")]
     known = language_id.profiles(spark.createDataFrame(learn, "lang string, text string"), "text", "lang")
