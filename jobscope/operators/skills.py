@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobscope.functions.columns import col
@@ -95,6 +95,15 @@ def top_skills(
     )
 
 
+def skills_named(text: Column, skills: Sequence[str] = DEFAULT_SKILLS) -> Column:
+    """The skills found in a text, one to a line: a short text in which substring matching finds the same skills.
+
+    For postings that several reports search for these skills.
+    """
+    lowered = F.lower(text)
+    return F.concat_ws("\n", *[F.when(skill_match(lowered, s), F.lit(s)) for s in skills])
+
+
 def skill_premium(
     df: DataFrame,
     skills: Sequence[str] = DEFAULT_SKILLS,

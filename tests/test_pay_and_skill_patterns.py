@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from jobscope.operators import asof, change_points, itemsets
+from jobscope.operators import asof, change_points, itemsets, skills
 from jobscope.operators.profile import profile_columns
 from jobscope.plans import jobs
 
@@ -122,3 +122,14 @@ def test_profile_tells_values_apart_by_content(spark):
         "pay": ("numerical", 1, 20.0, 3), "title": ("categorical", 1, 20.0, 5), "steps": ("neither", 1, 20.0, 4),
     }
     assert {(r.null_count, r.distinct_count) for r in profile_columns(frame.where(F.lit(False))).collect()} == {(0, 0)}
+
+
+def test_reports_find_the_same_skills_in_their_list_as_in_the_text(spark):
+    """Made-up descriptions; 'Java' and 'R' are also found inside other terms."""
+    terms = ["Java", "JavaScript", "R", "Power BI", "SQL"]
+    texts = ["javascript and POWER BI", "Java, sql", "Power\nBI", "", None, "nothing", "SQ L", "writer"] * 3
+    rows = spark.createDataFrame([(t, float(i + 1)) for i, t in enumerate(texts)], "job_description string, salary_midpoint double")
+    short = rows.withColumn("job_description", skills.skills_named(F.col("job_description"), terms))
+    expected = skills.skill_stats(rows, terms).collect()
+    assert skills.skill_stats(short, terms).collect() == expected
+    assert {r.Skill: r.job_count for r in expected} == {"Java": 6, "JavaScript": 3, "R": 9, "Power BI": 3, "SQL": 3}
