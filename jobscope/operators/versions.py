@@ -31,6 +31,8 @@ VERSION_COLUMNS = (SOURCE_RANK, ARRIVED, RECORD)
 SNAPSHOT = 0
 FEED = 1
 
+KEY_SLOTS = 1 << 20
+
 
 def snapshot_versions(df: DataFrame) -> DataFrame:
     """Processed snapshot rows with their precedence columns (source 0, no arrival)."""
@@ -79,6 +81,20 @@ def merge(target: DataFrame, updates: DataFrame, key: Sequence[str] = KEY, updat
     return latest_versions(target.unionByName(updates), key, updated)
 
 
+def merge_few(target: DataFrame, updates: DataFrame, key: Sequence[str] = KEY, updated: str = UPDATED) -> DataFrame:
+    """As merge, for a target with one row per key of which the updates touch a small part.
+
+    Only rows that may be updated are shuffled; the others pass as they are.  Which ones
+    is told by a hash of the key with KEY_SLOTS values, so the list that every task gets is
+    bounded.  Many updates touch most slots, which costs time but changes no row.
+    """
+    slot = F.pmod(F.xxhash64(*[col(k) for k in key]), F.lit(KEY_SLOTS)).alias("__slot")
+    touched = F.broadcast(updates.select(slot).distinct())
+    placed = target.select("*", slot)
+    others = placed.join(touched, "__slot", "left_anti").drop("__slot")
+    return others.unionByName(merge(placed.join(touched, "__slot", "left_semi").drop("__slot"), updates, key, updated))
+
+
 def versions_in_force(versions: DataFrame, period: str, key: Sequence[str] = KEY, updated: str = UPDATED) -> DataFrame:
     """For each key, the version that the merge would hold after each period's deliveries, and until when.
 

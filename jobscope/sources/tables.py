@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Postings are mostly text, which this makes a good deal smaller than the default.
+COMPRESSION = "zstd"
+
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a catalog table (or view) by its possibly qualified name."""
@@ -23,7 +26,7 @@ def write_table(df: DataFrame, name: str, path: str | None = None, mode: str = "
     With a path the table's files live there (an external table); without
     one they go to the session's warehouse folder.
     """
-    writer = df.write.mode(mode)
+    writer = df.write.mode(mode).option("compression", COMPRESSION)
     if path is not None:
         writer = writer.option("path", path)
     writer.saveAsTable(name)
@@ -39,7 +42,7 @@ def replace_table(spark: SparkSession, df: DataFrame, name: str, path: str | Non
     """
     staging = name + "__staging"
     recover_table(spark, name)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("compression", COMPRESSION)
     if path is not None:
         writer = writer.option("path", path)
     writer.saveAsTable(staging)

@@ -12,7 +12,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from jobscope.operators import dependencies, expiry, openings, repair, reposts, sketches
+from jobscope.operators import dependencies, expiry, openings, repair, reposts, sketches, versions
 from jobscope.plans import jobs
 from jobscope.streaming import feed
 from tests.compare import duckdb_rows, normalized
@@ -192,3 +192,20 @@ def test_sketches_of_new_deliveries_merge_with_the_stored_ones(spark, data_root,
         exact = deliveries.where(F.col("batch_no") <= upto).agg(F.countDistinct("agency"), F.countDistinct("job_id")).first()
         assert rows[upto, "agency"].distinct_to_date == pytest.approx(exact[0], rel=0.05)
         assert rows[upto, "job_id"].distinct_to_date == pytest.approx(exact[1], rel=0.05)
+
+
+def test_few_updates_leave_the_other_rows_of_the_target_in_place(spark, monkeypatch):
+    schema = "job_id bigint, posting_type string, posting_updated timestamp_ntz, version_source int, version_arrived_at timestamp_ntz, version_record_id bigint, pay double"
+
+    def row(job, kind, updated, source, record, pay):
+        return job, kind, dt.datetime(2024, 3, updated), source, END if source else None, record, pay
+
+    target = spark.createDataFrame([row(j, k, 5, 0, None, 1.0) for j in (*range(40), None) for k in ("External", "Internal")], schema)
+    updates = spark.createDataFrame(
+        [row(3, "External", 6, 1, 1, 2.0), row(3, "External", 7, 1, 2, 3.0), row(4, "Internal", 4, 1, 3, 4.0), row(99, "External", 1, 1, 4, 5.0)], schema
+    )
+    expected = normalized(versions.merge(target, updates).collect())
+    for slots in (1 << 20, 3, 1):
+        monkeypatch.setattr(versions, "KEY_SLOTS", slots)
+        assert normalized(versions.merge_few(target, updates).collect()) == expected
+    assert len(expected) == 83
