@@ -247,9 +247,12 @@ COMPACTED_THROUGH = "jobscope.compacted_through"
 
 
 def _prepare_portion(batch: DataFrame) -> DataFrame:
-    """A delivered portion cleaned and derived as in batch, without rows lacking a posting id."""
+    """A delivered portion cleaned and derived as in batch, without rows lacking a posting id.
+
+    Copies stay: the merge holds one of them, so they need no shuffle of their own.
+    """
     named = normalize_names(batch)
-    return add_features(clean(named.where(F.col("job_id").isNotNull())))
+    return add_features(clean(named.where(F.col("job_id").isNotNull()), dedupe=False))
 
 
 def _target_columns(spark: SparkSession, target_table: str) -> list[str]:

@@ -128,3 +128,9 @@ def test_pay_and_arrival_windows_after_restart(spark, data_root):
     )
     got = sorted((r.window_start.date(), r.record_count, r.late_count) for r in days.collect())
     assert got == sorted((r.d, r.n, r.late) for r in expected_days.collect())
+
+
+def test_a_portion_is_prepared_without_a_shuffle(spark, data_root, capsys):
+    portion = spark.read.parquet(f"{data_root}/sf0.001/posting_feed.parquet")
+    feed._prepare_portion(portion).explain()
+    assert "Exchange" not in capsys.readouterr().out
