@@ -91,14 +91,15 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return reader.csv(path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write CSV with a header that read_csv reads back unchanged.
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", compression: str = "none") -> None:
+    """Write CSV with a header that read_csv reads back unchanged, also when compressed (such as "gzip").
 
     By default the folder must not exist yet; pass mode="overwrite" only for
     a folder whose contents may be replaced.
     """
     (
         df.write.mode(mode)
+        .option("compression", compression)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')

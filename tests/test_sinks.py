@@ -94,3 +94,12 @@ def test_quarantine_splits_the_feed(spark, data_root):
     reasons = {r.reject_reason for r in rejected.select("reject_reason").distinct().collect()}
     assert reasons <= {"missing_job_id", "invalid_salary"}
     assert rejected.where(F.col("job_id").isNull() & (F.col("reject_reason") != "missing_job_id")).count() == 0
+
+
+def test_exported_csv_is_compressed_and_reads_back_unchanged(spark, data_root):
+    exported = jobs.export_postings_files(spark, f"{data_root}/sf0.001")
+    root = os.path.dirname(os.path.dirname(os.path.dirname(exported.inputFiles()[0].removeprefix("file://"))))
+    files = [f for f in os.listdir(f"{root}/csv") if f.startswith("part-")]
+    assert files and all(f.endswith(".csv.gz") for f in files)
+    back = read_csv(spark, f"{root}/csv", exported.schema)
+    assert back.exceptAll(exported).count() == exported.exceptAll(back).count() == 0
