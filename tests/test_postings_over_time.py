@@ -178,6 +178,24 @@ def test_reposted_jobs_equal_a_comparison_of_all_pairs(spark, share):
     assert got
 
 
+def test_texts_of_common_phrases_make_few_pairs_to_compare(spark, monkeypatch):
+    """Texts put together from the same phrases are told apart by their sketches, and no match between blocks is lost."""
+    monkeypatch.setattr(reposts, "BLOCK_TEXTS", 40)
+    draw = random.Random(5)
+    phrases = [" ".join(draw.choices([f"w{i}" for i in range(300)], k=6)) for _ in range(60)]
+    texts = [draw.sample(phrases, draw.choice([20, 22, 25])) for _ in range(300)]
+    rows = [("Parks", i, " ".join(text)) for i, text in enumerate(texts)]
+    rows += [("Parks", 1000 + i, " ".join(texts[i]) + " and one more thing") for i in range(0, 300, 10)]
+    frame = spark.createDataFrame(rows, "agency string, job_id bigint, job_description string")
+    words = F.transform(reposts.text_words(F.col("job_description")), lambda w: F.xxhash64(w))
+    own = frame.select(F.xxhash64("agency").alias("owner"), F.col("job_id").alias("job"), F.col("job_description").alias("text"), words.alias("words"))
+    signed = reposts.signed(own, 0.8).withColumn("id", F.col("job")).withColumn("component", F.col("job"))
+    pairs = {tuple(sorted(r)) for r in reposts.unlinked_pairs(signed, 0.8).collect()}
+    assert {(i, 1000 + i) for i in range(0, 300, 10)} <= pairs
+    assert len(pairs) < 300
+    assert {tuple(r) for r in reposts.reposted_jobs(frame).collect()} == reposted_plainly(rows, 0.8)
+
+
 def test_sketches_of_new_deliveries_merge_with_the_stored_ones(spark, data_root, tmp_path):
     deliveries, store = jobs.raw_feed(spark, f"{data_root}/sf0.1"), f"{tmp_path}/sketches"
     columns = ["agency", "job_id"]
