@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,6 +55,23 @@ def test_dependencies_count_the_rows_that_break_them(spark):
     assert len(empty) == 6 and {(r.determinant_values, r.exceptions) for r in empty} == {(0, 0)}
 
 
+@pytest.mark.parametrize("frequent", [1, 7, 4000])
+def test_dependencies_are_the_same_however_few_values_count_as_frequent(spark, monkeypatch, frequent):
+    monkeypatch.setattr(dependencies, "FREQUENT_VALUES", frequent)
+    draw = random.Random(3)
+    rows = [(i // 2, draw.choice("aaab"), draw.choice([None, 1, 2, i]), i // 3 % 40, None) for i in range(400)]
+    names = ["job", "kind", "pay", "place", "nothing"]
+    expected = {}
+    for i, of in enumerate(names):
+        for j, on in enumerate(names):
+            if i != j:
+                most = {v: Counter(r[j] for r in rows if r[i] == v).most_common(1)[0][1] for v in {r[i] for r in rows}}
+                expected[of, on] = len(most), len(rows) - sum(most.values())
+    frame = spark.createDataFrame(rows, "job int, kind string, pay int, place int, nothing string").repartition(3)
+    got = {(r.determinant, r.dependent): (r.determinant_values, r.exceptions) for r in dependencies.column_dependencies(frame).collect()}
+    assert got == expected
+
+
 def test_expiry_notices_come_once_after_a_restart(spark, data_root):
     data_dir, root, landing, start = _waves(spark, data_root)
     snapshot = jobs.raw_postings(spark, data_dir)
