@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
     DoubleType,
@@ -20,6 +21,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from jobscope.sources.csv_records import csv_records
+
 _TYPES = {
     "bigint": LongType(),
     "string": StringType(),
@@ -65,30 +68,62 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _UNQUOTED_EMPTY = "\u0000"
 
 
+_CSV_FORMAT = {
+    "quote": '"',
+    "escape": '"',
+    "nullValue": _UNQUOTED_EMPTY,
+    "emptyValue": "",
+    "nanValue": "NaN",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "dateFormat": DATE_FORMAT,
+    "timestampFormat": TIMESTAMP_FORMAT,
+    "timestampNTZFormat": TIMESTAMP_FORMAT,
+    "mode": "FAILFAST",
+}
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _ddl(fields: Sequence[StructField]) -> str:
+    return ", ".join(f"{_quoted(f.name)} {f.dataType.simpleString()}" for f in fields)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read CSV files with a header row, quoted multi-line text and a declared schema.
 
     Without a schema every column is read as text; no type inference pass is
-    made over the data.
+    made over the data.  Files of any size are divided among tasks.  For this
+    the call itself reads them once and writes their records to a new folder.
     """
-    reader = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", _UNQUOTED_EMPTY)
-        .option("emptyValue", "")
-        .option("nanValue", "NaN")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("dateFormat", DATE_FORMAT)
-        .option("timestampFormat", TIMESTAMP_FORMAT)
-        .option("timestampNTZFormat", TIMESTAMP_FORMAT)
-        .option("mode", "FAILFAST")
+    reader = spark.read.options(header=True, multiLine=True, **_CSV_FORMAT)
+    # Spark's own reader gives a whole file to one task when text spans lines.
+    undivided = (reader.schema(schema) if schema is not None else reader).csv(path)
+    if not undivided.columns:
+        return undivided
+    lines = spark.read.text(path, lineSep="\n")
+    # Columns that the names of folders add.
+    folders = lines.schema.fields[1:]
+    source = F.to_json(F.struct("_metadata.file_path", *(F.col(_quoted(f.name)) for f in folders)))
+    records = csv_records(
+        lines.select(
+            source.alias("source"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.col("value").cast("binary").alias("line"),
+        )
     )
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+    if records is None:
+        return undivided
+    added = {f.name for f in folders}
+    fields = [f for f in undivided.schema if f.name not in added]
+    row = records.select(F.from_csv("record", _ddl(fields), _CSV_FORMAT).alias("row"), "source")
+    columns = ["row.*"]
+    if folders:
+        row = row.withColumn("folder", F.from_json("source", _ddl([f for f in undivided.schema if f.name in added])))
+        columns.append("folder.*")
+    return row.select(*columns).select(*map(_quoted, undivided.columns))
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", compression: str = "none") -> None:

@@ -103,3 +103,36 @@ def test_exported_csv_is_compressed_and_reads_back_unchanged(spark, data_root):
     assert files and all(f.endswith(".csv.gz") for f in files)
     back = read_csv(spark, f"{root}/csv", exported.schema)
     assert back.exceptAll(exported).count() == exported.exceptAll(back).count() == 0
+
+
+@pytest.fixture
+def small_blocks(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "150b")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_large_csv_file_is_read_by_several_tasks(spark, tmp_path, small_blocks, line_end):
+    # Made up for the test: text that looks like the end of a record, long text without one, and stray quotes.
+    texts = ['a\n2,"b"\n', '","\n' * 100, 'say ""\n"",""\n', "", None, 'x",\n"y', " padded \n", "plain"] * 3
+    quoted = ["" if t is None else '"' + t.replace('"', '""') + '"' for t in texts]
+    lines = ['"id","text","size"', *(f'{i},{t},5" pipe' for i, t in enumerate(quoted))]
+    (tmp_path / "large.csv").write_bytes("".join(line + "\n" for line in lines).replace("\n", line_end).encode())
+    schema = spark.createDataFrame([], "id int, text string, size string").schema
+    back = read_csv(spark, str(tmp_path), schema)
+    assert sorted(map(tuple, back.collect())) == [(i, t, '5" pipe') for i, t in enumerate(texts)]
+    assert back.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_divided_csv_files_keep_the_columns_of_their_folders(spark, tmp_path, small_blocks):
+    df = spark.range(40).selectExpr("id", "concat('two\nlines ', id) AS text", "date'2024-01-01' + int(id % 2) AS day")
+    write_files(df, f"{tmp_path}/csv", "csv", partition_by=["day"])
+    back = read_csv(spark, f"{tmp_path}/csv")
+    assert dict(back.dtypes) == {"id": "string", "text": "string", "day": "date"}
+    assert sorted(map(tuple, back.selectExpr("int(id)", "text", "day").collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_csv_file_with_lone_carriage_returns_is_read(spark, tmp_path):
+    (tmp_path / "old.csv").write_bytes(b'id,text\r1,a\r2,"b, c"\r')
+    assert sorted(map(tuple, read_csv(spark, str(tmp_path)).collect())) == [("1", "a"), ("2", "b, c")]
